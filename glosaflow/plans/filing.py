@@ -144,9 +144,10 @@ def summary_detail(spark: SparkSession, folder: str) -> DataFrame:
     return report.summary_detail(clean_rows(spark, folder))
 
 
-def _summary_detail_sql(null_safe: bool = False) -> str:
+def summary_detail_sql(null_safe: bool = False, clean_cte: str = sql.CLEAN_CTE) -> str:
+    """Reference SQL of the summary and detail rows, as a relation ``sd``."""
     return f"""
-WITH {sql.CLEAN_CTE}, {sql.classified_cte(null_safe=null_safe)}, {sql.summaries_cte()},
+WITH {clean_cte}, {sql.classified_cte(null_safe=null_safe)}, {sql.summaries_cte()},
 sd AS (
   SELECT category, fc_serie, fc_docn, Factura, gl_docn, nom_terce, gl_fecha, fecha_gl,
          fecha_rep, CAST(NULL AS BIGINT) AS gr_docn, CAST(NULL AS VARCHAR) AS estatus1,
@@ -162,7 +163,7 @@ sd AS (
 )"""
 
 
-SUMMARY_DETAIL_SQL = f"{_summary_detail_sql()} SELECT * FROM sd"
+SUMMARY_DETAIL_SQL = f"{summary_detail_sql()} SELECT * FROM sd"
 
 
 def report_order(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +172,7 @@ def report_order(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("category", *KEY, "tipo_de_fila", "_file", "_row", "position")
 
 
-REPORT_ORDER_SQL = f"""{_summary_detail_sql()}
+REPORT_ORDER_SQL = f"""{summary_detail_sql()}
 SELECT category, fc_serie, fc_docn, gl_docn, tipo_de_fila, _file, _row,
        row_number() OVER (PARTITION BY category ORDER BY fc_serie NULLS FIRST,
          fc_docn NULLS FIRST, gl_docn NULLS FIRST, tipo_de_fila <> 'Resumen Factura',
@@ -180,8 +181,9 @@ FROM sd
 """
 
 
-def _filing_report_sql(null_safe: bool = False) -> str:
-    return f"""{_summary_detail_sql(null_safe)}
+def filing_report_sql(null_safe: bool = False, clean_cte: str = sql.CLEAN_CTE) -> str:
+    """Reference SQL of the positioned filing report over the clean items ``clean_cte``."""
+    return f"""{summary_detail_sql(null_safe, clean_cte)}
 SELECT category,
        row_number() OVER (PARTITION BY category ORDER BY fc_serie NULLS FIRST,
          fc_docn NULLS FIRST, gl_docn NULLS FIRST, tipo_de_fila <> 'Resumen Factura',
@@ -201,7 +203,7 @@ def filing_report(spark: SparkSession, folder: str) -> DataFrame:
     return report.filing_report(clean_rows(spark, folder))
 
 
-FILING_REPORT_SQL = _filing_report_sql()
+FILING_REPORT_SQL = filing_report_sql()
 
 
 def filing_report_null_safe(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +211,7 @@ def filing_report_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     return report.filing_report(clean_rows(spark, folder), null_safe=True)
 
 
-FILING_REPORT_NULL_SAFE_SQL = _filing_report_sql(null_safe=True)
+FILING_REPORT_NULL_SAFE_SQL = filing_report_sql(null_safe=True)
 
 
 def filing_report_export(spark: SparkSession, folder: str) -> DataFrame:
