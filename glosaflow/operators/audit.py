@@ -13,8 +13,8 @@ from glosaflow.spec import CATEGORIES, CATEGORY_LABELS
 log = logging.getLogger(__name__)
 
 
-def _label_table(spark) -> DataFrame:
-    # Five fixed rows: broadcasting them is always safe.
+def category_label_table(spark) -> DataFrame:
+    """The five category codes with their labels; five fixed rows, safe to broadcast."""
     return spark.createDataFrame([(c, CATEGORY_LABELS[c]) for c in CATEGORIES],
                                  "category string, label string")
 
@@ -25,7 +25,7 @@ def counts_from_rollup(rollup: DataFrame, null_safe: bool = False) -> DataFrame:
                     .select(F.explode(inv.categories(null_safe)).alias("category"), "items")
                     .groupBy("category")
                     .agg(F.count(F.lit(1)).alias("invoices"), F.sum("items").alias("items")))
-    labels = F.broadcast(_label_table(rollup.sparkSession))
+    labels = F.broadcast(category_label_table(rollup.sparkSession))
     return (labels.join(per_category, "category", "left")
             .select("category", "label",
                     F.coalesce("invoices", F.lit(0).cast("long")).alias("invoices"),

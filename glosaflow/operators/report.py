@@ -15,7 +15,6 @@ from glosaflow.operators import invoices as inv
 from glosaflow.operators.ordering import positions_within
 from glosaflow.spec import (
     CATEGORIES,
-    CATEGORY_LABELS,
     CATEGORY_SHEETS,
     DETAIL_ROW,
     GENERATED_COLUMNS,
@@ -145,9 +144,3 @@ def export_text(report: DataFrame) -> DataFrame:
             text = c.cast("string")
         cols.append(F.coalesce(text, F.lit("")).alias(name))
     return report.select(*cols)
-
-
-def category_label_table(spark) -> DataFrame:
-    """The five category codes with their labels: a fixed five-row table."""
-    return spark.createDataFrame([(c, CATEGORY_LABELS[c]) for c in CATEGORIES],
-                                 "category string, label string")
