@@ -19,6 +19,7 @@ from glosaflow.spec import (
     DETAIL_ROW,
     GENERATED_COLUMNS,
     KEY,
+    ORDER,
     REPORT_COLUMNS,
     SUMMARY_ROW,
 )
@@ -33,29 +34,32 @@ SUMMARY_DETAIL_COLUMNS = (
 COUNT_COLUMNS = tuple(name for name, _ in GENERATED_COLUMNS[1:])
 
 
-def _summary_rows(summaries: DataFrame) -> DataFrame:
+def _summary_rows(summaries: DataFrame, order_types: dict) -> DataFrame:
     return summaries.select(
         "category", *KEY, *inv.FIRST_VALUE_COLUMNS, "vr_glosa",
         F.lit(None).cast("long").alias("gr_docn"),
         F.lit(None).cast("string").alias("estatus1"),
         F.lit(SUMMARY_ROW).alias("tipo_de_fila"),
         *COUNT_COLUMNS,
-        F.lit(None).cast("string").alias("_file"),
-        F.lit(None).cast("long").alias("_row"))
+        *[F.lit(None).cast(t).alias(c) for c, t in order_types.items()])
 
 
-def _detail_rows(classified: DataFrame) -> DataFrame:
+def _detail_rows(classified: DataFrame, order: tuple[str, ...]) -> DataFrame:
     return classified.select(
         "category", *KEY, *inv.FIRST_VALUE_COLUMNS, "vr_glosa", "gr_docn", "estatus1",
         F.lit(DETAIL_ROW).alias("tipo_de_fila"),
         *[F.lit(None).cast("long").alias(c) for c in COUNT_COLUMNS],
-        "_file", "_row")
+        *order)
 
 
-def summary_and_details(items: DataFrame, null_safe: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Summary rows and classified detail items from one shared invoice rollup."""
+def summary_and_details(items: DataFrame, null_safe: bool = False,
+                        order: tuple[str, ...] = ORDER) -> tuple[DataFrame, DataFrame]:
+    """Summary rows and classified detail items from one shared invoice rollup.
+
+    ``order`` names the columns giving source order, first to last.
+    """
     staged = inv.with_item_state(items)
-    rollup = inv.invoice_rollup(staged)
+    rollup = inv.invoice_rollup(staged, order)
     cats = rollup.select(*KEY, inv.categories(null_safe).alias("_categories"))
     classified = (inv.join_on_key(staged, cats)
                   .withColumn("category", F.explode("_categories"))
@@ -63,30 +67,35 @@ def summary_and_details(items: DataFrame, null_safe: bool = False) -> tuple[Data
     return inv.invoice_summaries(rollup, null_safe), classified
 
 
-def summary_detail(items: DataFrame, null_safe: bool = False) -> DataFrame:
+def summary_detail(items: DataFrame, null_safe: bool = False,
+                   order: tuple[str, ...] = ORDER) -> DataFrame:
     """Summary and detail rows of every category, unordered.
 
     Summaries carry the key, first-item values, the exact amount and the five
     counts, with null account, status and source order; details carry the
-    item's clean values and null counts.
+    item's clean values and null counts. Source-order columns beyond
+    ``_file`` and ``_row`` follow the standard columns.
     """
-    summaries, classified = summary_and_details(items, null_safe)
-    return (_summary_rows(summaries)
-            .unionByName(_detail_rows(classified))
-            .select(*SUMMARY_DETAIL_COLUMNS))
+    summaries, classified = summary_and_details(items, null_safe, order)
+    order_types = {c: items.schema[c].dataType for c in order}
+    extra = [c for c in order if c not in SUMMARY_DETAIL_COLUMNS]
+    return (_summary_rows(summaries, order_types)
+            .unionByName(_detail_rows(classified, order))
+            .select(*SUMMARY_DETAIL_COLUMNS, *extra))
 
 
-def report_sort_order() -> list:
+def report_sort_order(order: tuple[str, ...] = ORDER) -> list:
     """Key ascending with nulls first, summary above details, details by source order."""
     return [F.col("fc_serie").asc_nulls_first(), F.col("fc_docn").asc_nulls_first(),
             F.col("gl_docn").asc_nulls_first(),
-            (F.col("tipo_de_fila") != F.lit(SUMMARY_ROW)).asc(),
-            F.col("_file").asc_nulls_first(), F.col("_row").asc_nulls_first()]
+            (F.col("tipo_de_fila") != F.lit(SUMMARY_ROW)).asc()] \
+        + [F.col(c).asc_nulls_first() for c in order]
 
 
-def with_report_positions(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+def with_report_positions(rows: DataFrame, partitions: int | None = None,
+                          order: tuple[str, ...] = ORDER) -> DataFrame:
     """Add ``position``: 1, 2, 3 ... within each category in report order."""
-    return positions_within(rows, "category", report_sort_order(), partitions=partitions)
+    return positions_within(rows, "category", report_sort_order(order), partitions=partitions)
 
 
 OUTPUT_COLUMNS = ("category", "position") + tuple(out for _, out, _ in REPORT_COLUMNS) \
@@ -105,10 +114,11 @@ def to_report_columns(positioned: DataFrame) -> DataFrame:
     return positioned.select(*cols)
 
 
-def filing_report(items: DataFrame, null_safe: bool = False,
-                  partitions: int | None = None) -> DataFrame:
+def filing_report(items: DataFrame, null_safe: bool = False, partitions: int | None = None,
+                  order: tuple[str, ...] = ORDER) -> DataFrame:
     """Clean items to the positioned filing report under output column names."""
-    return to_report_columns(with_report_positions(summary_detail(items, null_safe), partitions))
+    rows = summary_detail(items, null_safe, order)
+    return to_report_columns(with_report_positions(rows, partitions, order))
 
 
 def display_names() -> dict[str, str]:
