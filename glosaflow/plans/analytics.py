@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from glosaflow.operators import analytics, audit, sketches
+from glosaflow.operators import analytics, audit, linking, sketches
 from glosaflow.operators import invoices as inv
 from glosaflow.plans import sql
 from glosaflow.plans.filing import clean_rows
@@ -272,3 +272,8 @@ def approx_top_payers(spark: SparkSession, folder: str) -> DataFrame:
     """Payers holding a large share of clean items, in one bounded-memory pass."""
     return sketches.approx_top_payers(clean_rows(spark, folder))
 
+
+
+def linked_invoice_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices grouped by chains of shared collection accounts."""
+    return linking.linked_invoice_groups(clean_rows(spark, folder))
