@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from glosaflow.sources import tables
 from glosaflow.streaming import invoices as live
-from glosaflow.streaming import store
+from glosaflow.streaming import merge, store
 from glosaflow.streaming import workbooks as live_books
 
 
@@ -56,3 +56,22 @@ def workbook_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     files = live_books.read_listing_stream(spark, folder, f"{tables.WORKBOOKS}.parquet")
     live_books.start_ingest(files, out, f"{out}/_checkpoint").awaitTermination()
     return live_books.read_ingested_rows(spark, out)
+
+
+def invoice_summary_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Invoice summaries kept current by merging the export files in batches.
+
+    The delivered files are split into ``batches`` groups of whole files by
+    name; the groups are merged newest first and the first group is merged
+    again, which changes nothing. The result equals the summaries computed
+    over all rows at once.
+    """
+    raw = tables.read_text_rows(spark, folder)
+    names = [r["_file"] for r in raw.select("_file").distinct().orderBy("_file").collect()]
+    size = max(1, -(-len(names) // batches))
+    groups = [names[i:i + size] for i in range(0, len(names), size)]
+    target = store.run_folder(spark, "invoice_summary_merge")
+    for group in list(reversed(groups)) + groups[:1]:
+        chosen = spark.createDataFrame([(n,) for n in group], "_file string")
+        merge.merge_batch(spark, target, raw.join(chosen, "_file", "left_semi"))
+    return merge.summaries(spark, target)

@@ -82,3 +82,25 @@ def test_registered_stream_runs_over_whole_table(spark):
     folder = data_dir("odd")
     assert spark_rows(streams.category_counts_stream(spark, folder)) == \
         spark_rows(filing.category_counts(spark, folder))
+
+
+def test_workbook_stream_reads_each_path_once(spark, scratch_dir):
+    from glosaflow.plans import workbooks
+    from glosaflow.streaming import workbooks as live_books
+    folder = data_dir("sf0.1")
+    staging = os.path.join(scratch_dir, "listing")
+    os.makedirs(staging)
+    table = pq.read_table(os.path.join(folder, "glosa_workbooks.parquet"))
+    half = table.num_rows // 2
+    # The second landing repeats the first file's path: it must not be read again.
+    pq.write_table(table.slice(0, half + 1), os.path.join(staging, "listing-0.parquet"))
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    stream = live_books.read_listing_stream(spark, staging, "listing-*.parquet")
+    live_books.start_ingest(stream, out, ck).awaitTermination()
+    pq.write_table(table.slice(half), os.path.join(staging, "listing-1.parquet"))
+    stream = live_books.read_listing_stream(spark, staging, "listing-*.parquet")
+    live_books.start_ingest(stream, out, ck).awaitTermination()
+    assert spark_rows(live_books.read_ingested_rows(spark, out)) == \
+        spark_rows(workbooks.workbook_ingest(spark, folder))
+    assert spark_rows(live_books.read_ingest_inventory(spark, out)) == \
+        spark_rows(workbooks.workbook_inventory(spark, folder))
