@@ -1,28 +1,27 @@
 """Continuous jobs over streams of raw objection rows.
 
 Rows may arrive in any order and batch sizes, with no time limit on late
-items, so no watermark drops anything. Per-invoice totals live in Spark's
-state store (``applyInPandasWithState``), checkpointed with the query: after
-a stop the query resumes from its last committed batch, and a replayed batch
-rebuilds the same state. For every invoice a batch touches, the state
-function emits the totals before and after the batch, so downstream tables
-are updated by deltas whose cost follows the batch, not the history.
+items, so no watermark drops anything. Per-invoice totals are a native
+streaming aggregation: Spark keeps them in its state store, checkpointed
+with the query, so after a stop the query resumes from its last committed
+batch and a replayed batch rebuilds the same state. The aggregation runs in
+the JVM with partial aggregation before the shuffle, so a hot invoice
+reaches its state as a few partial rows per batch.
+
+* Invoice totals and item categories use update mode: each batch emits only
+  the invoices it touched, and downstream tables take their new rows.
+* The five category counts need every invoice's current category, so they
+  use complete mode and are recomputed from the invoice state each batch —
+  a small aggregation over one row per invoice.
 
 Outputs are written per batch (see :mod:`glosaflow.streaming.store`).
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from glosaflow.operators import audit, cleaning
 from glosaflow.operators import invoices as inv
@@ -31,17 +30,6 @@ from glosaflow.streaming import store
 
 _COUNTS = ("items",) + tuple(f"{s.lower()}_items" for s in STATES)
 
-STATE_SCHEMA = T.StructType(
-    [T.StructField(c, T.LongType()) for c in _COUNTS]
-    + [T.StructField("amount", T.StringType()), T.StructField("files", T.StringType())])
-
-UPDATE_SCHEMA = T.StructType(
-    [T.StructField("fc_serie", T.StringType()), T.StructField("fc_docn", T.LongType()),
-     T.StructField("gl_docn", T.LongType())]
-    + [T.StructField(f"before_{c}", T.LongType()) for c in _COUNTS]
-    + [T.StructField(c, T.LongType()) for c in _COUNTS]
-    + [T.StructField("amount", T.StringType()), T.StructField("files", T.LongType())])
-
 
 def read_raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,38 +45,19 @@ def read_raw_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet"
     return reader.parquet(folder)
 
 
-def _update_invoice(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        saved = state.get
-        counts = list(saved[:len(_COUNTS)])
-        amount = Decimal(saved[len(_COUNTS)])
-        files = set(json.loads(saved[len(_COUNTS) + 1]))
-    else:
-        counts, amount, files = [0] * len(_COUNTS), Decimal(0), set()
-    before = list(counts)
-    for pdf in batches:
-        counts[0] += len(pdf)
-        for i, s in enumerate(STATES, start=1):
-            counts[i] += int((pdf["item_state"] == s).sum())
-        amount += sum((Decimal(a) for a in pdf["amount"]), Decimal(0))
-        files.update(pdf["_file"].unique().tolist())
-    state.update(tuple(counts) + (str(amount), json.dumps(sorted(files))))
-    row = list(key) + before + counts + [str(amount), len(files)]
-    yield pd.DataFrame([row], columns=UPDATE_SCHEMA.fieldNames())
-
-
-def invoice_updates(raw_stream: DataFrame) -> DataFrame:
-    """Per batch, each touched invoice's item and state counts before and after it.
-
-    Amounts are carried as exact decimal text; ``files`` counts distinct
-    export files among the invoice's items so far.
+def invoice_state(raw_stream: DataFrame) -> DataFrame:
+    """Running per-invoice totals of a raw row stream.
+
+    Columns: the key, ``items``, ``t1_items`` .. ``t4_items``, the exact
+    decimal ``amount_total`` and ``files``, the set of export files seen.
     """
     items = inv.with_item_state(cleaning.clean_text_rows(raw_stream))
-    staged = items.select(*KEY, "item_state", "_file",
-                          F.col("vr_glosa").cast(inv.AMOUNT_DECIMAL).cast("string").alias("amount"))
-    return staged.groupBy(*KEY).applyInPandasWithState(
-        _update_invoice, UPDATE_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    state = F.col("item_state")
+    return items.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("items"),
+        *[F.count_if(state == s).alias(f"{s.lower()}_items") for s in STATES],
+        inv.exact_total("vr_glosa").alias("amount_total"),
+        F.collect_set("_file").alias("files"))
 
 
 def categories_from_counts(prefix: str = "", null_safe: bool = False) -> Column:
@@ -106,43 +75,20 @@ def categories_from_counts(prefix: str = "", null_safe: bool = False) -> Column:
     return F.when(F.col(f"{prefix}items") > 0, cats).otherwise(F.array().cast("array<string>"))
 
 
-def _count_deltas(updates: DataFrame) -> DataFrame:
-    gone = updates.select(F.explode(categories_from_counts("before_")).alias("category"),
-                          F.lit(-1).alias("invoices"), (-F.col("before_items")).alias("items"))
-    came = updates.select(F.explode(categories_from_counts()).alias("category"),
-                          F.lit(1).alias("invoices"), F.col("items"))
-    return (gone.unionByName(came).groupBy("category")
-            .agg(F.sum("invoices").cast("long").alias("invoices"),
-                 F.sum("items").cast("long").alias("items")))
-
-
 COUNTS_SCHEMA = "category string, label string, invoices bigint, items bigint"
 
 
 def _publish_counts(path: str):
-    def publish(updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        labels = audit.category_label_table(spark)
-        history = store.read_batches_if_any(spark, path, COUNTS_SCHEMA)
-        last = None
-        if history is not None:
-            history = history.where(F.col(store.BATCH) < batch_id)
-            last = history.agg(F.max(store.BATCH)).first()[0]
-        if last is None:
-            previous = labels.select("category", F.lit(0).cast("long").alias("invoices"),
-                                     F.lit(0).cast("long").alias("items"))
-        else:
-            previous = history.where(F.col(store.BATCH) == last).select(
-                "category", "invoices", "items")
-        deltas = _count_deltas(updates)
-        current = (F.broadcast(labels).join(previous, "category", "left")
-                   .join(deltas.withColumnsRenamed({"invoices": "d_inv", "items": "d_items"}),
-                         "category", "left")
-                   .select("category", "label",
-                           (F.coalesce("invoices", F.lit(0)) + F.coalesce("d_inv", F.lit(0)))
-                           .cast("long").alias("invoices"),
-                           (F.coalesce("items", F.lit(0)) + F.coalesce("d_items", F.lit(0)))
-                           .cast("long").alias("items")))
+    def publish(invoices: DataFrame, batch_id: int) -> None:
+        per_category = (invoices
+                        .select(F.explode(categories_from_counts()).alias("category"), "items")
+                        .groupBy("category")
+                        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("items").alias("items")))
+        labels = F.broadcast(audit.category_label_table(invoices.sparkSession))
+        zero = F.lit(0).cast("long")
+        current = (labels.join(per_category, "category", "left")
+                   .select("category", "label", F.coalesce("invoices", zero).alias("invoices"),
+                           F.coalesce("items", zero).alias("items")))
         store.write_batch(current.coalesce(1), path, batch_id)
     return publish
 
@@ -150,8 +96,8 @@ def _publish_counts(path: str):
 def start_category_counts(raw_stream: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the five category counts current; the full five rows are published per batch."""
-    writer = (invoice_updates(raw_stream).writeStream
-              .foreachBatch(_publish_counts(out)).outputMode("update")
+    writer = (invoice_state(raw_stream).writeStream
+              .foreachBatch(_publish_counts(out)).outputMode("complete")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
@@ -171,8 +117,8 @@ def _publish_totals(path: str):
     def publish(updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(
             *KEY, *_COUNTS,
-            F.round(F.col("amount").cast(inv.AMOUNT_DECIMAL), inv.AMOUNT_SCALE)
-            .cast("double").alias("amount"), "files")
+            F.round("amount_total", inv.AMOUNT_SCALE).cast("double").alias("amount"),
+            F.size("files").cast("long").alias("files"))
         store.write_batch(rows, path, batch_id)
     return publish
 
@@ -180,7 +126,7 @@ def _publish_totals(path: str):
 def start_invoice_totals(raw_stream: DataFrame, out: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
     """Keep per-invoice item, state and amount totals current as rows stream in."""
-    writer = (invoice_updates(raw_stream).writeStream
+    writer = (invoice_state(raw_stream).writeStream
               .foreachBatch(_publish_totals(out)).outputMode("update")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -216,7 +162,7 @@ def start_classification(raw_stream: DataFrame, out: str, checkpoint: str,
     retracts its items' old categories.
     """
     items = inv.with_item_state(cleaning.clean_text_rows(raw_stream))
-    updates = invoice_updates(raw_stream)
+    updates = invoice_state(raw_stream)
     item_rows = items.select(F.lit("item").alias("_kind"), "_file", "_row", *KEY, "item_state",
                              F.lit(None).cast("array<string>").alias("categories"))
     invoice_rows = updates.select(F.lit("invoice").alias("_kind"),
