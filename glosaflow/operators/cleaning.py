@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glosaflow.functions import parsing, typed
 from glosaflow.spec import (
@@ -19,7 +20,6 @@ from glosaflow.spec import (
     VALID_STATUSES,
     check_schema,
 )
-from pyspark.sql import types as T
 
 # Dates may arrive as timestamps with or without zone, or as dates.
 _DATE_LIKE = (T.TimestampNTZType(), T.TimestampType(), T.DateType())
@@ -35,6 +35,42 @@ def _as_date(c: str) -> Column:
     return F.col(c).cast("date")
 
 
+def status_filter(df: DataFrame, column: str = "estatus1",
+                  values: tuple[str, ...] = VALID_STATUSES) -> DataFrame:
+    """Rows whose ``column`` is exactly one of ``values``; nulls drop.
+
+    The filter reaches the Parquet scan as a pushed-down ``In`` predicate.
+    """
+    return df.where(F.coalesce(F.col(column).isin(*values), F.lit(False)))
+
+
+def filing_date_dispatch(df: DataFrame, column: str = "fecha_rep",
+                         epoch: str = SERIAL_EPOCH) -> DataFrame:
+    """Turn a filing-date column into dates by the rule for its type.
+
+    The rule is chosen once per column while the plan is built, from the
+    column's type: text goes through the blank-placeholder test and the
+    'year-month-day hour:minute:second' parser; numbers are serial days from
+    ``epoch``; dates and timestamps keep their date. Other types are refused.
+    """
+    kind = df.schema[column].dataType
+    if isinstance(kind, T.StringType):
+        value = parsing.parse_filing_date(column)
+    elif isinstance(kind, T.NumericType):
+        value = parsing.serial_to_date(F.col(column).cast("double"), epoch)
+    elif isinstance(kind, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        value = F.col(column).cast("date")
+    else:
+        raise TypeError(f"{column} is {kind.simpleString()}; expected text, a number or a date")
+    return df.withColumn(column, value)
+
+
+def truncate_dates(df: DataFrame, columns: tuple[str, ...] = ("gl_fecha", "fecha_gl",
+                                                              "fecha_rep")) -> DataFrame:
+    """Drop the time of day from the named date-time columns."""
+    return df.withColumns({c: F.col(c).cast("date") for c in columns})
+
+
 def clean_text_rows(raw: DataFrame) -> DataFrame:
     """Clean rows of text-typed sheets into the clean item table.
 

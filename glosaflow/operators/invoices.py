@@ -113,14 +113,70 @@ def categories(null_safe: bool = False) -> Column:
             .otherwise(mixed))
 
 
-def join_on_key(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
-    """Equi-join on the invoice key, nulls equal to nulls; keeps the left key columns."""
-    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in KEY else F.col(c)
+def join_on_key(left: DataFrame, right: DataFrame, how: str = "inner",
+                keys: tuple[str, ...] = KEY, null_safe: bool = True) -> DataFrame:
+    """Equi-join on ``keys``, keeping the left key columns.
+
+    With ``null_safe`` nulls equal nulls; otherwise a null key part matches
+    nothing, as in plain SQL equality.
+    """
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c)
                              for c in right.columns])
-    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in KEY]
+    cond = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) if null_safe else F.col(k) == F.col(f"_r_{k}")
+            for k in keys]
     joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"_r_{k}" for k in KEY]) if how not in ("left_anti", "left_semi") \
-        else joined
+    if how in ("left_anti", "left_semi"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])
+
+
+def item_flags(items: DataFrame) -> DataFrame:
+    """Add ``has_account`` and ``has_filing_date`` to clean items."""
+    return items.withColumns({"has_account": has_account(), "has_filing_date": has_filing_date()})
+
+
+def group_all_flag(df: DataFrame, keys: tuple[str, ...], predicate: Column,
+                   name: str = "all_rows") -> DataFrame:
+    """Mark every row with whether *all* rows of its group satisfy ``predicate``.
+
+    Computed as one aggregation by ``keys`` joined back null-safely rather
+    than a window, so a hot group is combined before the shuffle and its rows
+    can be split across tasks by the join.
+    """
+    flags = df.groupBy(*keys).agg(F.bool_and(F.coalesce(predicate, F.lit(False))).alias(name))
+    return join_on_key(df, flags, keys=keys)
+
+
+def pure_group_filter(df: DataFrame, predicate: Column,
+                      keys: tuple[str, ...] = KEY) -> DataFrame:
+    """The rows of the groups all of whose rows satisfy ``predicate``."""
+    pure = (df.groupBy(*keys).agg(F.bool_and(F.coalesce(predicate, F.lit(False))).alias("_all"))
+            .where("_all").drop("_all"))
+    return join_on_key(df, pure, "left_semi", keys=keys)
+
+
+def union_pure_keys(frames: list[DataFrame], keys: tuple[str, ...] = KEY) -> DataFrame:
+    """The key columns of several frames, appended (duplicates kept)."""
+    out = frames[0].select(*keys)
+    for frame in frames[1:]:
+        out = out.unionByName(frame.select(*keys))
+    return out
+
+
+def distinct_keys(keys_df: DataFrame) -> DataFrame:
+    """Duplicate key rows removed (nulls equal)."""
+    return keys_df.distinct()
+
+
+def mixed_anti_join(items: DataFrame, keys_df: DataFrame, keys: tuple[str, ...] = KEY,
+                    null_safe: bool = False) -> DataFrame:
+    """Items whose key matches no row of ``keys_df``; by default a null part matches nothing."""
+    return join_on_key(items, keys_df.select(*keys), "left_anti", keys=keys, null_safe=null_safe)
+
+
+def count_invoices(keys: tuple[str, ...] = KEY) -> Column:
+    """Aggregate: exact distinct keys, keys with null parts counted as values."""
+    return F.count_distinct(F.struct(*[F.col(k) for k in keys]))
 
 
 def classify_items(items: DataFrame, null_safe: bool = False) -> DataFrame:

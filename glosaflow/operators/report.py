@@ -8,7 +8,7 @@ a whole category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glosaflow.operators import invoices as inv
@@ -98,6 +98,58 @@ def with_report_positions(rows: DataFrame, partitions: int | None = None,
     return positions_within(rows, "category", report_sort_order(order), partitions=partitions)
 
 
+def row_type_tag(df: DataFrame, label: str, name: str = "tipo_de_fila") -> DataFrame:
+    """Tag every row with a row-type label."""
+    return df.withColumn(name, F.lit(label))
+
+
+def align_schemas(a: DataFrame, b: DataFrame,
+                  columns: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Both frames projected to ``columns`` in order, missing columns added as nulls.
+
+    A missing column takes the other frame's type, or string when neither has it.
+    """
+    def typed(df: DataFrame, other: DataFrame) -> DataFrame:
+        cols = []
+        for c in columns:
+            if c in df.columns:
+                cols.append(F.col(c))
+            else:
+                kind = other.schema[c].dataType if c in other.columns else "string"
+                cols.append(F.lit(None).cast(kind).alias(c))
+        return df.select(*cols)
+    return typed(a, b), typed(b, a)
+
+
+def union_summary_detail(summary: DataFrame, detail: DataFrame) -> DataFrame:
+    """Summary rows followed by detail rows, matched by column name."""
+    return summary.unionByName(detail, allowMissingColumns=True)
+
+
+def report_projection(rows: DataFrame) -> DataFrame:
+    """The report's business and generated columns, in report order."""
+    return rows.select(*[clean for clean, _, _ in REPORT_COLUMNS],
+                       *[name for name, _ in GENERATED_COLUMNS])
+
+
+def report_sort(rows: DataFrame, order: tuple[str, ...] = ORDER) -> DataFrame:
+    """Rows sorted per category by key (nulls first), summary above details, source order."""
+    return rows.orderBy(F.col("category"), *report_sort_order(order))
+
+
+def zero_to_null(c: Column | str) -> Column:
+    """An account of 0 shown as empty."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.nullif(c, F.lit(0).cast("long"))
+
+
+def export_date_coerce(df: DataFrame, columns: tuple[str, ...] = (
+        "fecha_objecion", "fecha_contestacion", "fecha_radicado")) -> DataFrame:
+    """Whichever of ``columns`` are present, coerced to dates; failures become null."""
+    present = [c for c in columns if c in df.columns]
+    return df.withColumns({c: F.col(c).try_cast("date") for c in present})
+
+
 OUTPUT_COLUMNS = ("category", "position") + tuple(out for _, out, _ in REPORT_COLUMNS) \
     + tuple(name for name, _ in GENERATED_COLUMNS)
 
@@ -107,8 +159,7 @@ def to_report_columns(positioned: DataFrame) -> DataFrame:
     rename = {clean: out for clean, out, _ in REPORT_COLUMNS}
     cols = [F.col("category"), F.col("position")]
     for clean, out in rename.items():
-        value = F.nullif(F.col(clean), F.lit(0).cast("long")) if clean == "gr_docn" \
-            else F.col(clean)
+        value = zero_to_null(clean) if clean == "gr_docn" else F.col(clean)
         cols.append(value.alias(out))
     cols += [F.col(name) for name, _ in GENERATED_COLUMNS]
     return positioned.select(*cols)
@@ -121,6 +172,12 @@ def filing_report(items: DataFrame, null_safe: bool = False, partitions: int | N
     return to_report_columns(with_report_positions(rows, partitions, order))
 
 
+def export_rename(report: DataFrame) -> DataFrame:
+    """Report output columns under their display names, as written."""
+    names = display_names()
+    return report.select(*[F.col(c).alias(names.get(c, c)) for c in report.columns])
+
+
 def display_names() -> dict[str, str]:
     """Output column name to the display name written in report headers."""
     names = {out: display for _, out, display in REPORT_COLUMNS}

@@ -34,11 +34,7 @@ def _sorted_for_write(df: DataFrame, group: str) -> DataFrame:
 
 def write_report(positioned: DataFrame, out: str, fmt: str = "parquet") -> None:
     """Write a positioned report, partitioned by category, under display names."""
-    names = report.display_names()
-    renamed = positioned.select(
-        "category", "position",
-        *[F.col(c).alias(names.get(c, c)) for c in positioned.columns
-          if c not in ("category", "position")])
+    renamed = report.export_rename(positioned)
     (_sorted_for_write(renamed, "category").write.mode("overwrite")
      .partitionBy("category").format(fmt).save(out))
 
