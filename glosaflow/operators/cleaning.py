@@ -31,6 +31,15 @@ def valid_status(c: Column | str = "estatus1") -> Column:
     return F.coalesce(c.isin(*VALID_STATUSES), F.lit(False))
 
 
+def keep_valid(c: Column | str = "estatus1") -> Column:
+    """Filter condition for valid statuses; a null status fails it.
+
+    A bare ``IN`` list, so that Spark pushes it into the Parquet reader.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return c.isin(*VALID_STATUSES)
+
+
 def _as_date(c: str) -> Column:
     return F.col(c).cast("date")
 
@@ -41,7 +50,7 @@ def status_filter(df: DataFrame, column: str = "estatus1",
 
     The filter reaches the Parquet scan as a pushed-down ``In`` predicate.
     """
-    return df.where(F.coalesce(F.col(column).isin(*values), F.lit(False)))
+    return df.where(F.col(column).isin(*values))
 
 
 def filing_date_dispatch(df: DataFrame, column: str = "fecha_rep",
@@ -82,7 +91,7 @@ def clean_text_rows(raw: DataFrame) -> DataFrame:
     check_schema(raw, RAW_TEXT_SCHEMA, "text-typed objection rows",
                  accept={"gl_fecha": _DATE_LIKE, "fecha_gl": _DATE_LIKE})
     fc_docn = parsing.parse_doc_number("fc_docn")
-    return (raw.where(valid_status())
+    return (raw.where(keep_valid())
             .select(
                 "_file", "_row",
                 _as_date("gl_fecha").alias("gl_fecha"),
@@ -107,7 +116,7 @@ def clean_typed_rows(raw: DataFrame, epoch: str = SERIAL_EPOCH) -> DataFrame:
     check_schema(raw, RAW_TYPED_SCHEMA, "numeric-typed objection rows",
                  accept={"gl_fecha": _DATE_LIKE, "fecha_gl": _DATE_LIKE})
     fc_docn = typed.typed_doc_number("fc_docn")
-    return (raw.where(valid_status())
+    return (raw.where(keep_valid())
             .select(
                 "_file", "_row",
                 _as_date("gl_fecha").alias("gl_fecha"),
@@ -154,7 +163,7 @@ def text_value_losses(raw: DataFrame) -> DataFrame:
     filing date; ``raw`` is the text as given. The blank-date placeholder and
     text that parses to zero are no loss.
     """
-    kept = raw.where(valid_status())
+    kept = raw.where(keep_valid())
     checks = {
         "fc_docn": parsing.parse_doc_number("fc_docn").isNull(),
         "gl_docn": parsing.parse_doc_number("gl_docn").isNull(),
@@ -179,7 +188,7 @@ def typed_value_losses(raw: DataFrame) -> DataFrame:
     Fractional ids and accounts, non-finite amounts, NaN filing serials and
     filing serial 0 (which cleans to the epoch day itself).
     """
-    kept = raw.where(valid_status())
+    kept = raw.where(keep_valid())
 
     def issue(column: str, name: str, when: Column) -> Column:
         return F.when(when, F.struct(F.lit(column).alias("column"), F.lit(name).alias("issue"),

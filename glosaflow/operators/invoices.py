@@ -46,6 +46,10 @@ def item_state() -> Column:
             .when(filed, "T4").otherwise("T3"))
 
 
+def _state_text(code: Column) -> Column:
+    return F.concat(F.lit("T"), code.cast("string"))
+
+
 def with_item_state(items: DataFrame) -> DataFrame:
     """Add ``item_state`` to clean items."""
     return items.withColumn("item_state", item_state())
@@ -82,13 +86,17 @@ def invoice_rollup(items: DataFrame, order: tuple[str, ...] = ORDER) -> DataFram
     ``items`` must carry ``item_state``.
     """
     state = F.col("item_state")
-    return items.groupBy(*KEY).agg(
+    code = F.substring(state, 2, 1).cast("int")
+    return (items.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("items"),
         *[F.count_if(state == s).alias(f"{s.lower()}_items") for s in STATES],
-        F.min(state).alias("lo_state"),
-        F.max(state).alias("hi_state"),
+        F.min(code).alias("_lo"),
+        F.max(code).alias("_hi"),
         exact_total("vr_glosa").alias("amount_total"),
         first_item(*FIRST_VALUE_COLUMNS, order=order).alias("first"))
+        .withColumn("lo_state", _state_text(F.col("_lo")))
+        .withColumn("hi_state", _state_text(F.col("_hi")))
+        .drop("_lo", "_hi"))
 
 
 def is_pure() -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from glosaflow.functions import parsing
 from glosaflow.operators import invoices as inv
-from glosaflow.operators.cleaning import text_value_losses, valid_status
+from glosaflow.operators.cleaning import keep_valid, text_value_losses, valid_status
 from glosaflow.spec import KEY, ORDER
 
 
@@ -88,7 +88,7 @@ def date_order_violations(items: DataFrame) -> DataFrame:
 
 def key_spelling_variants(raw: DataFrame) -> DataFrame:
     """Raw spellings of kept rows that clean to the same invoice or patient number."""
-    kept = raw.where(valid_status())
+    kept = raw.where(keep_valid())
     spelled = kept.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column"), parsing.parse_doc_number(c).alias("clean_value"),
                  F.col(c).alias("raw"))
