@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from glosaflow.operators import invoices as inv
-from glosaflow.operators.ordering import positions_within
+from glosaflow.operators.ordering import materialize, positions_within
 from glosaflow.spec import (
     CATEGORIES,
     CATEGORY_SHEETS,
@@ -56,10 +56,13 @@ def summary_and_details(items: DataFrame, null_safe: bool = False,
                         order: tuple[str, ...] = ORDER) -> tuple[DataFrame, DataFrame]:
     """Summary rows and classified detail items from one shared invoice rollup.
 
-    ``order`` names the columns giving source order, first to last.
+    ``order`` names the columns giving source order, first to last. The
+    rollup (one row per invoice) is materialized once: the summaries need all
+    of its columns and the join only its categories, so the optimizer would
+    otherwise prune them into two different aggregations of the items.
     """
     staged = inv.with_item_state(items)
-    rollup = inv.invoice_rollup(staged, order)
+    rollup = materialize(inv.invoice_rollup(staged, order))
     cats = rollup.select(*KEY, inv.categories(null_safe).alias("_categories"))
     classified = (inv.join_on_key(staged, cats)
                   .withColumn("category", F.explode("_categories"))
