@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glosaflow.operators import audit, report
+from glosaflow.operators import audit, cleaning, report
+from glosaflow.sources import workbook
 from glosaflow.spec import ORDER
 
 
@@ -62,3 +63,22 @@ def run_filing_export(items: DataFrame, out: str, null_safe: bool = False) -> No
     """Clean items to the display-text report, one CSV folder per sheet."""
     ensure_items(items)
     write_export(report.export_text(report.filing_report(items, null_safe)), out)
+
+
+def run_clean_items(raw: DataFrame, clean_out: str, rejects_out: str,
+                    typed_cells: bool = False) -> None:
+    """Write the clean item table and, apart from it, the quarantined rejects.
+
+    The input schema is checked before anything runs. Both outputs are
+    partitioned by export file, so a rerun of one month replaces its files.
+    """
+    clean = cleaning.clean_typed_rows(raw) if typed_cells else cleaning.clean_text_rows(raw)
+    clean.write.mode("overwrite").partitionBy("_file").parquet(clean_out)
+    cleaning.cleaning_rejects(raw).write.mode("overwrite").partitionBy("_file") \
+        .parquet(rejects_out)
+
+
+def run_workbook_ingest(files: DataFrame, rows_out: str, inventory_out: str) -> None:
+    """Decode delivered workbooks into the raw item table and list every file's status."""
+    workbook.workbook_rows(files).write.mode("overwrite").parquet(rows_out)
+    workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)

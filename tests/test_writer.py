@@ -98,3 +98,12 @@ def test_export_writes_one_csv_folder_per_sheet(spark, scratch_dir):
     assert sorted(d for d in os.listdir(out) if d.startswith("sheet=")) == ["sheet=Radicadas"]
     back = spark.read.option("header", "true").csv(os.path.join(out, "sheet=Radicadas"))
     assert back.columns[0] == "Serie" and back.count() == 3
+
+
+def test_clean_items_and_rejects_are_written_apart(spark, scratch_dir):
+    raw = _raw(spark, PURE_T1 + [("FV", "1007", "509", "Oeste", "60", "ai", None, None)])
+    clean_out, rejects_out = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "rej")
+    writer.run_clean_items(raw, clean_out, rejects_out)
+    assert spark.read.parquet(clean_out).count() == 2
+    rejected = spark.read.parquet(rejects_out).collect()
+    assert [(r["estatus1"], r["reason"]) for r in rejected] == [("ai", "case_status")]
