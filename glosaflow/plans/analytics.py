@@ -12,15 +12,18 @@ from glosaflow.plans.filing import clean_rows
 _CLEAN = sql.CLEAN_CTE
 
 
-def _rollup(spark: SparkSession, folder: str) -> DataFrame:
+def invoice_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per invoice of the text rows: counts, states, amount, first values."""
     return inv.invoice_rollup(inv.with_item_state(clean_rows(spark, folder)))
 
 
-def _summaries(spark: SparkSession, folder: str) -> DataFrame:
-    return inv.invoice_summaries(_rollup(spark, folder))
+def summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice summaries (default keys) of the text rows."""
+    return inv.invoice_summaries(invoice_rollup(spark, folder))
 
 
-_SUMMARIES_WITH = f"WITH {_CLEAN}, {sql.classified_cte()}, {sql.summaries_cte()}"
+# Reference SQL prefix defining the relation ``summaries`` over glosa_rows.
+SUMMARIES_WITH = f"WITH {_CLEAN}, {sql.classified_cte()}, {sql.summaries_cte()}"
 
 
 def payer_category_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,7 +41,7 @@ FROM classified GROUP BY nom_terce, category
 
 def payer_mixed_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Per payer of each invoice's first item: the share of mixed invoices."""
-    return analytics.payer_mixed_rate(_rollup(spark, folder))
+    return analytics.payer_mixed_rate(invoice_rollup(spark, folder))
 
 
 PAYER_MIXED_RATE_SQL = f"""
@@ -54,7 +57,7 @@ FROM inv GROUP BY payer
 
 def monthly_category_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per objection month of the first item and null-safe category: invoices, items, amount."""
-    return analytics.monthly_category_trend(_rollup(spark, folder))
+    return analytics.monthly_category_trend(invoice_rollup(spark, folder))
 
 
 MONTHLY_CATEGORY_TREND_SQL = f"""
@@ -105,10 +108,10 @@ FROM d GROUP BY payer
 
 def unfiled_amount_by_payer(spark: SparkSession, folder: str) -> DataFrame:
     """Per payer: unfiled invoices and amounts with and without a collection account."""
-    return analytics.unfiled_amount_by_payer(_summaries(spark, folder))
+    return analytics.unfiled_amount_by_payer(summaries(spark, folder))
 
 
-UNFILED_AMOUNT_BY_PAYER_SQL = f"""{_SUMMARIES_WITH}
+UNFILED_AMOUNT_BY_PAYER_SQL = f"""{SUMMARIES_WITH}
 SELECT nom_terce AS payer,
   count(*) FILTER (WHERE category = 'T2') AS t2_invoices,
   CAST(COALESCE(round(sum(CAST(vr_glosa AS DECIMAL(38,10))) FILTER (WHERE category = 'T2'), 6), 0)
@@ -123,10 +126,10 @@ FROM summaries WHERE category IN ('T2', 'T3') GROUP BY nom_terce
 def aging_unfiled_invoices(spark: SparkSession, folder: str,
                            as_of: str = "2025-06-30") -> DataFrame:
     """Unfiled invoices per category by age of the objection at a cut-off date."""
-    return analytics.aging_unfiled_invoices(_summaries(spark, folder), as_of)
+    return analytics.aging_unfiled_invoices(summaries(spark, folder), as_of)
 
 
-AGING_UNFILED_INVOICES_SQL = f"""{_SUMMARIES_WITH},
+AGING_UNFILED_INVOICES_SQL = f"""{SUMMARIES_WITH},
 aged AS (SELECT category, vr_glosa, CAST(DATE '2025-06-30' - gl_fecha AS INTEGER) AS age
          FROM summaries WHERE category IN ('T2', 'T3'))
 SELECT category,
@@ -139,10 +142,10 @@ FROM aged GROUP BY ALL
 
 def category_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: invoices, items, total and mean objected amount."""
-    return analytics.category_amounts(_summaries(spark, folder))
+    return analytics.category_amounts(summaries(spark, folder))
 
 
-CATEGORY_AMOUNTS_SQL = f"""{_SUMMARIES_WITH}, {sql.LABELS_CTE},
+CATEGORY_AMOUNTS_SQL = f"""{SUMMARIES_WITH}, {sql.LABELS_CTE},
 per AS (SELECT category, count(*) AS invoices, sum(total_items_factura) AS items,
                {sql.exact_sum()} AS amount FROM summaries GROUP BY category)
 SELECT l.category, CAST(COALESCE(invoices, 0) AS BIGINT) AS invoices,
@@ -180,10 +183,10 @@ SELECT payer, amount, items, rank FROM r WHERE rank <= 10
 
 def top_invoices_by_amount(spark: SparkSession, folder: str) -> DataFrame:
     """Per category, the twenty invoices with the largest amount, ties kept."""
-    return analytics.top_invoices_by_amount(_summaries(spark, folder))
+    return analytics.top_invoices_by_amount(summaries(spark, folder))
 
 
-TOP_INVOICES_BY_AMOUNT_SQL = f"""{_SUMMARIES_WITH},
+TOP_INVOICES_BY_AMOUNT_SQL = f"""{SUMMARIES_WITH},
 r AS (SELECT *, CAST(rank() OVER (PARTITION BY category ORDER BY vr_glosa DESC) AS INTEGER)
              AS rank FROM summaries)
 SELECT category, fc_serie, fc_docn, gl_docn, nom_terce, vr_glosa,
@@ -234,10 +237,10 @@ FROM clean WHERE fecha_rep IS NOT NULL GROUP BY ALL
 
 def mixed_invoice_patterns(spark: SparkSession, folder: str) -> DataFrame:
     """For mixed invoices: each combination of item states, how often and how much."""
-    return analytics.mixed_invoice_patterns(_summaries(spark, folder))
+    return analytics.mixed_invoice_patterns(summaries(spark, folder))
 
 
-MIXED_INVOICE_PATTERNS_SQL = f"""{_SUMMARIES_WITH}
+MIXED_INVOICE_PATTERNS_SQL = f"""{SUMMARIES_WITH}
 SELECT concat_ws('+', CASE WHEN con_cc_y_con_fr > 0 THEN 'T1' END,
                  CASE WHEN con_cc_y_sin_fr > 0 THEN 'T2' END,
                  CASE WHEN sin_cc_y_sin_fr > 0 THEN 'T3' END,
@@ -250,7 +253,7 @@ FROM summaries WHERE category = 'T5' GROUP BY ALL
 def audit_sample_invoices(spark: SparkSession, folder: str, fraction: float = 0.01,
                           seed: int = 20240101) -> DataFrame:
     """A reproducible independent sample of invoice summaries for manual audit."""
-    return analytics.audit_sample(_summaries(spark, folder), fraction, seed)
+    return analytics.audit_sample(summaries(spark, folder), fraction, seed)
 
 
 def category_counts_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -265,7 +268,7 @@ def approx_category_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of invoice amounts per category."""
-    return sketches.approx_amount_quantiles(_summaries(spark, folder))
+    return sketches.approx_amount_quantiles(summaries(spark, folder))
 
 
 def approx_top_payers(spark: SparkSession, folder: str) -> DataFrame:

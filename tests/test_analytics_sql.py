@@ -59,7 +59,7 @@ def spark_rows_dicts(df):
 def test_approx_amount_quantiles_within_rank_error(spark, scale):
     con = duck(scale)
     amounts = {}
-    for cat, v in con.execute(f"{analytics._SUMMARIES_WITH} SELECT category, vr_glosa "
+    for cat, v in con.execute(f"{analytics.SUMMARIES_WITH} SELECT category, vr_glosa "
                               "FROM summaries").fetchall():
         amounts.setdefault(cat, []).append(v)
     for r in analytics.approx_amount_quantiles(spark, data_dir(scale)).collect():
@@ -99,7 +99,7 @@ def test_audit_sample_is_reproducible_and_sized(spark):
     b = analytics.audit_sample_invoices(spark, folder, 0.1, 7)
     rows_a, rows_b = spark_rows(a), spark_rows(b.repartition(3))
     assert rows_a == rows_b
-    n = analytics._summaries(spark, folder).count()
+    n = analytics.summaries(spark, folder).count()
     assert abs(len(rows_a) - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9)
     other = spark_rows(analytics.audit_sample_invoices(spark, folder, 0.1, 8))
     assert other != rows_a
