@@ -104,3 +104,14 @@ def test_workbook_stream_reads_each_path_once(spark, scratch_dir):
         spark_rows(workbooks.workbook_ingest(spark, folder))
     assert spark_rows(live_books.read_ingest_inventory(spark, out)) == \
         spark_rows(workbooks.workbook_inventory(spark, folder))
+
+
+def test_replayed_batch_replaces_its_own_rows(spark, scratch_dir):
+    from glosaflow.streaming import store
+    out = os.path.join(scratch_dir, "out")
+    store.write_batch(spark.createDataFrame([(1,), (2,)], "v int"), out, 0)
+    store.write_batch(spark.createDataFrame([(3,), (4,), (5,)], "v int"), out, 1)
+    # A retry of batch 1 after a failure writes its rows again.
+    store.write_batch(spark.createDataFrame([(3,), (4,), (5,)], "v int"), out, 1)
+    got = sorted((r["v"], r["batch_id"]) for r in store.read_batches(spark, out, "v int").collect())
+    assert got == [(1, 0), (2, 0), (3, 1), (4, 1), (5, 1)]
