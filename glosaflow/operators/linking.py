@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glosaflow.operators.ordering import materialize
+from glosaflow.operators.ordering import materialize, release
 from glosaflow.spec import KEY
 
 MAX_ROUNDS = 64
@@ -57,6 +57,7 @@ def component_labels(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         jumped = materialize(jumped)
         changed = (jumped.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
+        release(labels)
         labels = jumped
         if changed == 0:
             return labels

@@ -34,6 +34,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def release(df: DataFrame) -> None:
+    """Free the executor copy of a frame that :func:`materialize` persisted."""
+    if df.is_cached:
+        df.unpersist()
+
+
 def positions_within(df: DataFrame, group: str, order: list[Column],
                      name: str = "position", partitions: int | None = None) -> DataFrame:
     """Add ``name``: 1, 2, 3 ... within each ``group`` value, following ``order``.

@@ -16,7 +16,7 @@ import heapq
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glosaflow.operators.audit import category_label_table
@@ -64,17 +64,8 @@ def _misra_gries(values: Iterator[pd.Series], capacity: int) -> dict:
 
 def _summaries(capacity: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = 0
-
-        def values():
-            nonlocal seen
-            for b in batches:
-                seen += len(b)
-                yield b["value"]
-
-        counts = _misra_gries(values(), capacity)
-        rows = [(v, n, 0) for v, n in counts.items()] + [(None, 0, seen)]
-        yield pd.DataFrame(rows, columns=["value", "est", "rows"])
+        counts = _misra_gries((b["value"] for b in batches), capacity)
+        yield pd.DataFrame(list(counts.items()), columns=["value", "est"])
     return summarize
 
 
@@ -88,14 +79,13 @@ def approx_heavy_hitters(values: DataFrame, column: str, report_share: float = 0
     """
     capacity = int(1.0 / error_share) * 2
     threshold = (report_share + ignore_share) / 2
-    schema = f"value {values.schema[column].dataType.simpleString()}, est long, rows long"
-    partials = (values.where(F.col(column).isNotNull())
-                .select(F.col(column).alias("value"))
-                .mapInPandas(_summaries(capacity), schema))
-    merged = partials.groupBy("value").agg(F.sum("est").alias("est"), F.sum("rows").alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy())
-    return (merged.withColumn("_total", total)
-            .where(F.col("value").isNotNull() & (F.col("est") >= F.col("_total") * threshold))
+    present = values.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+    schema = f"value {values.schema[column].dataType.simpleString()}, est long"
+    partials = present.mapInPandas(_summaries(capacity), schema)
+    merged = partials.groupBy("value").agg(F.sum("est").alias("est"))
+    # N, the number of counted rows: a plain count, passed in as a scalar subquery.
+    total = present.select(F.count(F.lit(1))).scalar()
+    return (merged.where(F.col("est") >= total * F.lit(threshold))
             .select(F.col("value").alias(column), "est"))
 
 
