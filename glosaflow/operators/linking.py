@@ -24,10 +24,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glosaflow.operators.ordering import materialize, release
+from glosaflow.operators.ordering import materialize
 from glosaflow.spec import KEY
 
-MAX_ROUNDS = 64
 
 
 class NoConvergence(RuntimeError):
@@ -38,13 +37,19 @@ def _node():
     return F.struct(*[F.col(k) for k in KEY])
 
 
-def component_labels(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """One row per invoice: ``node`` (its key struct) and ``label``, its group's smallest key."""
+def component_labels(items: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """One row per invoice: ``node`` (its key struct) and ``label``, its group's smallest key.
+
+    Labels only ever decrease and are drawn from a finite set, so the rounds
+    end; ``max_rounds`` optionally bounds them and raises when exceeded.
+    """
     edges = materialize(items.where(F.col("gr_docn") != 0)
                         .select(_node().alias("node"), "gr_docn").distinct())
     labels = materialize(items.select(_node().alias("node")).distinct()
                          .withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
         per_account = (edges.join(labels, "node")
                        .groupBy("gr_docn").agg(F.min("label").alias("label")))
         via = (edges.join(per_account, "gr_docn")
@@ -57,14 +62,13 @@ def component_labels(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
         jumped = materialize(jumped)
         changed = (jumped.alias("n").join(labels.alias("o"), "node")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        release(labels)
         labels = jumped
         if changed == 0:
             return labels
     raise NoConvergence(f"labels still changing after {max_rounds} rounds")
 
 
-def linked_invoice_groups(items: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def linked_invoice_groups(items: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Each invoice with the smallest key of its account-linked group and the group's size."""
     labels = component_labels(items, max_rounds)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_invoices"))

@@ -8,15 +8,17 @@ indexes into global positions: a distributed prefix sum. The count table has
 at most (partitions x groups) rows, so broadcasting it is safe.
 
 The indexed rows are materialized once — checkpointed into the session's
-checkpoint folder, or persisted when none is configured — so that the count
-table and the rows it is joined back to see the very same partitions.
+checkpoint folder, or written as a table under the warehouse folder when no
+checkpoint folder is configured — so that the count table and the rows it is
+joined back to see the very same partitions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
+
+from glosaflow.folders import run_folder
 
 # monotonically_increasing_id() keeps the partition number in the bits above 33.
 _PARTITION_SHIFT = 1 << 33
@@ -26,18 +28,16 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for all its consumers, cutting its lineage when possible.
 
     With a checkpoint folder set on the session (a shared folder on a
-    cluster) the rows are written there; otherwise they are persisted in
-    executor memory and disk.
+    cluster) the rows are checkpointed there; otherwise they are written as a
+    Parquet table in a fresh folder under the warehouse folder and read back.
+    Either way they are computed at once and the plan restarts from them.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
-
-
-def release(df: DataFrame) -> None:
-    """Free the executor copy of a frame that :func:`materialize` persisted."""
-    if df.is_cached:
-        df.unpersist()
+    path = run_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def positions_within(df: DataFrame, group: str, order: list[Column],

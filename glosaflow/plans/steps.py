@@ -24,9 +24,9 @@ from glosaflow.plans.filing import (
 )
 from glosaflow.plans.workbooks import workbook_ingest
 from glosaflow.plans import writer
+from glosaflow.folders import run_folder
 from glosaflow.sources import tables
 from glosaflow.spec import DETAIL_ROW, KEY, STATES, SUMMARY_ROW
-from glosaflow.streaming import store
 
 _C = sql.CLEAN_CTE
 
@@ -50,7 +50,7 @@ def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The filing report written per category and read back from its outputs."""
-    out = store.run_folder(spark, "report_sink")
+    out = run_folder(spark, "report_sink")
     writer.run_filing_report(clean_rows(spark, folder), out)
     return spark.read.parquet(out)
 

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from glosaflow.folders import run_folder
 from glosaflow.sources import tables
 from glosaflow.streaming import invoices as live
-from glosaflow.streaming import merge, store
+from glosaflow.streaming import merge
 from glosaflow.streaming import workbooks as live_books
 
 
@@ -22,14 +23,14 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_items_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the text rows as a stream into the stored clean item table."""
-    out = store.run_folder(spark, "clean_items")
+    out = run_folder(spark, "clean_items")
     live.start_clean_items(_raw(spark, folder), out, f"{out}/_checkpoint").awaitTermination()
     return live.read_clean_items(spark, out)
 
 
 def category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The five category counts, maintained over the text rows as a stream."""
-    out = store.run_folder(spark, "category_counts")
+    out = run_folder(spark, "category_counts")
     live.start_category_counts(_raw(spark, folder), f"{out}/counts",
                                f"{out}/_checkpoint").awaitTermination()
     return live.read_category_counts(spark, f"{out}/counts")
@@ -37,7 +38,7 @@ def category_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Per-invoice totals, maintained over the text rows as a stream."""
-    out = store.run_folder(spark, "invoice_totals")
+    out = run_folder(spark, "invoice_totals")
     live.start_invoice_totals(_raw(spark, folder), f"{out}/totals",
                               f"{out}/_checkpoint").awaitTermination()
     return live.read_invoice_totals(spark, f"{out}/totals")
@@ -45,14 +46,14 @@ def invoice_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_invoices_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Item categories, maintained over the text rows as a stream."""
-    out = store.run_folder(spark, "classify_invoices")
+    out = run_folder(spark, "classify_invoices")
     live.start_classification(_raw(spark, folder), out, f"{out}/_checkpoint").awaitTermination()
     return live.read_classification(spark, out)
 
 
 def workbook_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows of the delivered workbooks, ingested as a stream of files."""
-    out = store.run_folder(spark, "workbook_ingest")
+    out = run_folder(spark, "workbook_ingest")
     files = live_books.read_listing_stream(spark, folder, f"{tables.WORKBOOKS}.parquet")
     live_books.start_ingest(files, out, f"{out}/_checkpoint").awaitTermination()
     return live_books.read_ingested_rows(spark, out)
@@ -70,7 +71,7 @@ def invoice_summary_merge(spark: SparkSession, folder: str, batches: int = 4) ->
     names = [r["_file"] for r in raw.select("_file").distinct().orderBy("_file").collect()]
     size = max(1, -(-len(names) // batches))
     groups = [names[i:i + size] for i in range(0, len(names), size)]
-    target = store.run_folder(spark, "invoice_summary_merge")
+    target = run_folder(spark, "invoice_summary_merge")
     for group in list(reversed(groups)) + groups[:1]:
         chosen = spark.createDataFrame([(n,) for n in group], "_file string")
         merge.merge_batch(spark, target, raw.join(chosen, "_file", "left_semi"))

@@ -12,8 +12,6 @@ of a key is the one from the latest batch that wrote the key.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -49,15 +47,3 @@ def latest_by_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     latest = F.max(BATCH).over(Window.partitionBy(*keys))
     return rows.withColumn("_latest", latest).where(F.col(BATCH) == F.col("_latest")) \
         .drop("_latest", BATCH)
-
-
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the session's shared folder.
-
-    The session's checkpoint folder is used when set, as a cluster names a
-    shared one there; otherwise the SQL warehouse folder.
-    """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) \
-        or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/glosaflow-runs/{job}/{uuid.uuid4().hex}"
