@@ -68,3 +68,19 @@ def warn_on_mismatch(reconciliation: DataFrame) -> dict:
                     "invoices; pure invoices with a null key part count twice",
                     row["category_sum"], row["total_invoices"])
     return row
+
+
+def payer_reconciliation(items: DataFrame) -> DataFrame:
+    """Per payer of each invoice's first item: where the default categories double count.
+
+    ``invoices`` counts distinct invoice keys, ``category_sum`` the invoices
+    summed over the five categories by default; they differ by the pure
+    invoices with a null key part, which ``double_counted`` counts.
+    """
+    rollup = inv.invoice_rollup(inv.with_item_state(items))
+    twice = inv.is_pure() & inv.key_has_null()
+    return (rollup.groupBy(F.col("first.nom_terce").alias("payer"))
+            .agg(F.count(F.lit(1)).alias("invoices"),
+                 F.sum(F.size(inv.categories(False))).cast("long").alias("category_sum"),
+                 F.count_if(twice).alias("double_counted"))
+            .withColumn("ok", F.col("invoices") == F.col("category_sum")))

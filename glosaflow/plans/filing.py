@@ -292,3 +292,23 @@ SELECT fc_serie, fc_docn, gl_docn, first(_file ORDER BY _file, _row) AS first_fi
        first(fecha_rep ORDER BY _file, _row) AS fecha_rep
 FROM clean GROUP BY fc_serie, fc_docn, gl_docn
 """
+
+
+def payer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payer: distinct invoices against the default category sum, and the double counts."""
+    return audit.payer_reconciliation(clean_rows(spark, folder))
+
+
+PAYER_RECONCILIATION_SQL = f"""
+WITH {sql.CLEAN_CTE}, {sql.classified_cte()},
+inv AS (SELECT fc_serie, fc_docn, gl_docn, first(nom_terce ORDER BY _file, _row) AS payer
+        FROM clean GROUP BY fc_serie, fc_docn, gl_docn),
+per_cat AS (SELECT DISTINCT category, fc_serie, fc_docn, gl_docn FROM classified),
+cnt AS (SELECT fc_serie, fc_docn, gl_docn, count(*) AS n FROM per_cat GROUP BY ALL)
+SELECT payer, count(*) AS invoices, CAST(sum(n) AS BIGINT) AS category_sum,
+       count(*) FILTER (WHERE n = 2) AS double_counted, count(*) = sum(n) AS ok
+FROM inv JOIN cnt ON inv.fc_serie IS NOT DISTINCT FROM cnt.fc_serie
+  AND inv.fc_docn IS NOT DISTINCT FROM cnt.fc_docn
+  AND inv.gl_docn IS NOT DISTINCT FROM cnt.gl_docn
+GROUP BY payer
+"""

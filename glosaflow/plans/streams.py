@@ -76,3 +76,20 @@ def invoice_summary_merge(spark: SparkSession, folder: str, batches: int = 4) ->
         chosen = spark.createDataFrame([(n,) for n in group], "_file string")
         merge.merge_batch(spark, target, raw.join(chosen, "_file", "left_semi"))
     return merge.summaries(spark, target)
+
+
+def category_changes_by_batch(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
+    """Invoices whose category changes as export files arrive in name order, per batch.
+
+    The files are merged in ``batches`` groups of whole files, in name order
+    as monthly deliveries arrive; each merged version is compared with the one
+    before it.
+    """
+    raw = tables.read_text_rows(spark, folder)
+    names = [r["_file"] for r in raw.select("_file").distinct().orderBy("_file").collect()]
+    size = max(1, -(-len(names) // batches))
+    target = run_folder(spark, "category_changes_by_batch")
+    for i in range(0, len(names), size):
+        chosen = spark.createDataFrame([(n,) for n in names[i:i + size]], "_file string")
+        merge.merge_batch(spark, target, raw.join(chosen, "_file", "left_semi"))
+    return merge.category_changes(spark, target)

@@ -110,3 +110,26 @@ def summaries(spark: SparkSession, store: str) -> DataFrame:
                     F.col("t2_items").alias("con_cc_y_sin_fr"),
                     F.col("t3_items").alias("sin_cc_y_sin_fr"),
                     F.col("t4_items").alias("sin_cc_y_con_fr")))
+
+
+def category_changes(spark: SparkSession, store: str) -> DataFrame:
+    """Invoices whose categories differ from the previous merged version, per version.
+
+    Every committed version is compared with the one before it; an invoice
+    first seen in a version is not a change. Categories are listed comma-separated
+    in code order.
+    """
+    committed = current_version(spark, store)
+    versions = spark.read.parquet(f"{store}/invoices").where(F.col("version") <= committed)
+    cats = versions.select("version", *KEY,
+                           F.concat_ws(",", F.array_sort(categories_from_counts()))
+                           .alias("categories"))
+    before = cats.select((F.col("version") + 1).alias("version"),
+                         *[F.col(k).alias(f"_b_{k}") for k in KEY],
+                         F.col("categories").alias("before"))
+    cond = [F.col("version") == F.col("_b_version")] + \
+        [F.col(k).eqNullSafe(F.col(f"_b_{k}")) for k in KEY]
+    joined = cats.join(before.withColumnRenamed("version", "_b_version"), cond)
+    return (joined.where(F.col("before") != F.col("categories"))
+            .select(F.col("version").cast("long").alias("version"), *KEY, "before",
+                    F.col("categories").alias("after")))

@@ -32,3 +32,10 @@ CASES = [
 def test_job_matches_reference_sql(spark, scale, job, reference):
     con = duck(scale)
     assert_same_rows(spark_rows(job(spark, data_dir(scale))), duck_rows(con, reference))
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_payer_reconciliation_matches_reference_sql(spark, scale):
+    con = duck(scale)
+    assert_same_rows(spark_rows(filing.payer_reconciliation(spark, data_dir(scale))),
+                     duck_rows(con, filing.PAYER_RECONCILIATION_SQL))

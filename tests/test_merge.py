@@ -62,3 +62,28 @@ def test_registered_merge_equals_summaries(spark):
     folder = data_dir("odd")
     assert spark_rows(streams.invoice_summary_merge(spark, folder)) == \
         spark_rows(filing.invoice_summaries(spark, folder))
+
+
+def test_category_changes_match_summaries_between_batches(spark, scratch_dir):
+    from glosaflow.operators import cleaning
+    from glosaflow.operators import invoices as inv
+    folder = data_dir("odd")
+    raw, batches = _batches(spark, folder, 3)
+    store = os.path.join(scratch_dir, "s")
+    seen, expected = None, set()
+    previous = None
+    for version, batch in enumerate(batches, start=1):
+        merge.merge_batch(spark, store, batch)
+        seen = batch if seen is None else seen.unionByName(batch)
+        rollup = inv.invoice_rollup(inv.with_item_state(cleaning.clean_text_rows(seen)))
+        current = {}
+        for r in inv.invoice_summaries(rollup).collect():
+            key = (r["fc_serie"], r["fc_docn"], r["gl_docn"])
+            current.setdefault(key, []).append(r["category"])
+        current = {k: ",".join(sorted(v)) for k, v in current.items()}
+        if previous is not None:
+            expected |= {(version, *k, previous[k], c) for k, c in current.items()
+                         if k in previous and previous[k] != c}
+        previous = current
+    got = {tuple(r) for r in merge.category_changes(spark, store).collect()}
+    assert got == expected

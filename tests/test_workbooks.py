@@ -121,3 +121,20 @@ def test_all_sources_keep_each_source_rule(spark):
     assert_same_rows(
         spark_rows(reported.groupBy("category").count()),
         spark_rows(reported.groupBy("category").agg({"position": "max"})))
+
+
+def test_failures_name_the_part_that_failed(spark, scratch_dir):
+    import io
+    import zipfile
+    _write_files(scratch_dir)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("docProps/app.xml", "<x/>")
+    with open(os.path.join(scratch_dir, "e.xlsx"), "wb") as f:
+        f.write(buf.getvalue())
+    files = tables.list_workbook_files(spark, scratch_dir)
+    got = {os.path.basename(r["path"]): (r["status"], r["reason"])
+           for r in workbook.workbook_failures(files).collect()}
+    assert got == {"c.xlsx": ("unreadable", "not_a_zip_archive"),
+                   "d.xlsx": ("no_data_sheet", "no_sheet_named_Hoja1"),
+                   "e.xlsx": ("unreadable", "no_workbook_part")}
