@@ -10,9 +10,9 @@ reaches its state as a few partial rows per batch.
 
 * Invoice totals and item categories use update mode: each batch emits only
   the invoices it touched, and downstream tables take their new rows.
-* The five category counts need every invoice's current category, so they
-  use complete mode and are recomputed from the invoice state each batch —
-  a small aggregation over one row per invoice.
+* The five category counts change by deltas: each batch carries the new
+  counts of the invoices it touched together with its own items, whose
+  difference gives the counts before the batch.
 
 Outputs are written per batch (see :mod:`glosaflow.streaming.store`).
 """
@@ -77,27 +77,77 @@ def categories_from_counts(prefix: str = "", null_safe: bool = False) -> Column:
 
 COUNTS_SCHEMA = "category string, label string, invoices bigint, items bigint"
 
+_STATE_COUNTS = tuple(f"{s.lower()}_items" for s in STATES)
+
+
+def _count_changes(batch: DataFrame) -> DataFrame:
+    """Invoice and item count changes per category caused by one batch.
+
+    The batch holds the touched invoices' counts after it (``_kind`` =
+    'invoice') and its own items (``_kind`` = 'item'); the counts before it
+    are the difference, so no earlier state has to be read.
+    """
+    after = batch.where(F.col("_kind") == "invoice").select(*KEY, *_COUNTS)
+    state = F.col("item_state")
+    added = (batch.where(F.col("_kind") == "item").groupBy(*KEY)
+             .agg(F.count(F.lit(1)).alias("_n"),
+                  *[F.count_if(state == s).alias(f"_n_{s.lower()}") for s in STATES]))
+    both = inv.join_on_key(after, added)
+    before = both.select(*KEY, (F.col("items") - F.col("_n")).alias("before_items"),
+                         *[(F.col(c) - F.col(f"_n_{c[:2]}")).alias(f"before_{c}")
+                           for c in _STATE_COUNTS])
+    gone = before.select(F.explode(categories_from_counts("before_")).alias("category"),
+                         F.lit(-1).alias("invoices"), (-F.col("before_items")).alias("items"))
+    came = after.select(F.explode(categories_from_counts()).alias("category"),
+                        F.lit(1).alias("invoices"), F.col("items"))
+    return (gone.unionByName(came).groupBy("category")
+            .agg(F.sum("invoices").cast("long").alias("d_invoices"),
+                 F.sum("items").cast("long").alias("d_items")))
+
 
 def _publish_counts(path: str):
-    def publish(invoices: DataFrame, batch_id: int) -> None:
-        per_category = (invoices
-                        .select(F.explode(categories_from_counts()).alias("category"), "items")
-                        .groupBy("category")
-                        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("items").alias("items")))
-        labels = F.broadcast(audit.category_label_table(invoices.sparkSession))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        labels = F.broadcast(audit.category_label_table(spark))
+        history = store.read_batches_if_any(spark, path, COUNTS_SCHEMA)
+        last = None
+        if history is not None:
+            history = history.where(F.col(store.BATCH) < batch_id)
+            last = history.agg(F.max(store.BATCH)).first()[0]
         zero = F.lit(0).cast("long")
-        current = (labels.join(per_category, "category", "left")
-                   .select("category", "label", F.coalesce("invoices", zero).alias("invoices"),
-                           F.coalesce("items", zero).alias("items")))
+        if last is None:
+            previous = labels.select("category", zero.alias("invoices"), zero.alias("items"))
+        else:
+            previous = history.where(F.col(store.BATCH) == last).select(
+                "category", "invoices", "items")
+        current = (labels.join(previous, "category", "left")
+                   .join(_count_changes(batch), "category", "left")
+                   .select("category", "label",
+                           (F.coalesce("invoices", zero) + F.coalesce("d_invoices", zero))
+                           .alias("invoices"),
+                           (F.coalesce("items", zero) + F.coalesce("d_items", zero))
+                           .alias("items")))
         store.write_batch(current.coalesce(1), path, batch_id)
     return publish
 
 
 def start_category_counts(raw_stream: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
-    """Keep the five category counts current; the full five rows are published per batch."""
-    writer = (invoice_state(raw_stream).writeStream
-              .foreachBatch(_publish_counts(out)).outputMode("complete")
+    """Keep the five category counts current; the full five rows are published per batch.
+
+    Each batch carries the new counts of the invoices it touched and its own
+    items, so the published counts change by deltas: the cost follows the
+    batch, not the number of invoices seen so far.
+    """
+    items = inv.with_item_state(cleaning.clean_text_rows(raw_stream))
+    state = F.col("item_state")
+    counts = items.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("items"),
+        *[F.count_if(state == s).alias(f"{s.lower()}_items") for s in STATES])
+    item_rows = items.select(F.lit("item").alias("_kind"), *KEY, "item_state")
+    invoice_rows = counts.select(F.lit("invoice").alias("_kind"), *KEY, *_COUNTS)
+    combined = item_rows.unionByName(invoice_rows, allowMissingColumns=True)
+    writer = (combined.writeStream.foreachBatch(_publish_counts(out)).outputMode("update")
               .option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
