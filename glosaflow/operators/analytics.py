@@ -3,7 +3,8 @@
 Per-payer, per-month and per-category figures are plain aggregations with
 partial aggregation before the shuffle. Top-k reports use ``rank()`` under a
 filter, which Spark turns into a per-partition group limit before the
-exchange, so only the candidates travel. Money is always summed exactly.
+exchange, so only the candidates travel. Money is summed exactly as decimals
+(with a floating-point fallback only for amounts too large for the decimal type).
 """
 
 from __future__ import annotations
@@ -49,10 +50,11 @@ def monthly_category_trend(rollup: DataFrame) -> DataFrame:
     return (rollup
             .select(F.trunc(F.col("first.gl_fecha"), "month").alias("month"),
                     F.explode(inv.categories(null_safe=True)).alias("category"),
-                    "items", "amount_total")
+                    "items", "amount_total", "amount_float")
             .groupBy("month", "category")
             .agg(F.count(F.lit(1)).alias("invoices"), F.sum("items").alias("items"),
-                 F.round(F.sum("amount_total"), inv.AMOUNT_SCALE).cast("double").alias("amount")))
+                 inv.settle(inv.merged_total("amount_total"), F.sum("amount_float"))
+                 .alias("amount")))
 
 
 def filing_lag_stats(items: DataFrame) -> DataFrame:
@@ -94,14 +96,12 @@ def unfiled_amount_by_payer(summaries: DataFrame) -> DataFrame:
     def part(cat: str, value: Column) -> Column:
         return F.when(F.col("category") == cat, value)
 
-    amount = F.col("vr_glosa").cast(inv.AMOUNT_DECIMAL)
+    amount = F.col("vr_glosa")
     return (unfiled.groupBy(F.col("nom_terce").alias("payer"))
             .agg(F.count_if(F.col("category") == "T2").alias("t2_invoices"),
-                 F.coalesce(F.round(F.sum(part("T2", amount)), inv.AMOUNT_SCALE), F.lit(0))
-                 .cast("double").alias("t2_amount"),
+                 F.coalesce(inv.exact_sum(part("T2", amount)), F.lit(0.0)).alias("t2_amount"),
                  F.count_if(F.col("category") == "T3").alias("t3_invoices"),
-                 F.coalesce(F.round(F.sum(part("T3", amount)), inv.AMOUNT_SCALE), F.lit(0))
-                 .cast("double").alias("t3_amount")))
+                 F.coalesce(inv.exact_sum(part("T3", amount)), F.lit(0.0)).alias("t3_amount")))
 
 
 def age_bucket(age: Column) -> Column:

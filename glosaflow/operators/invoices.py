@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from glosaflow.spec import KEY, MIXED, ORDER, STATES
 
-# Exact money arithmetic: amounts are summed as decimals, then rounded.
+# Exact money arithmetic: amounts are summed as decimals, then rounded. A group
+# whose amounts do not fit this decimal falls back to a floating-point sum
+# rather than failing the job.
 AMOUNT_DECIMAL = "decimal(38,10)"
 AMOUNT_SCALE = 6
 
@@ -60,16 +62,34 @@ def key_has_null() -> Column:
     return F.greatest(*[F.col(k).isNull() for k in KEY])
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Aggregate: exact decimal sum of a double column, rounded to six places."""
+def exact_total(c: Column | str) -> Column:
+    """Aggregate: exact decimal sum, kept as a decimal for further merging.
+
+    Null when an amount or the sum does not fit the decimal type.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.round(F.sum(c.cast(AMOUNT_DECIMAL)), AMOUNT_SCALE).cast("double")
+    exact = c.try_cast(AMOUNT_DECIMAL)
+    lost = F.bool_or(exact.isNull() & c.isNotNull())
+    return F.when(~lost, F.try_sum(exact))
 
 
-def exact_total(c: Column | str) -> Column:
-    """Aggregate: exact decimal sum, kept as a decimal for further merging."""
+def merged_total(c: Column | str) -> Column:
+    """Aggregate: exact sum of decimal totals; null when any of them was null."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(~F.bool_or(c.isNull()), F.try_sum(c))
+
+
+def settle(total: Column | str, approximate: Column | str) -> Column:
+    """The exact total rounded to six places, or the floating-point sum when it overflowed."""
+    total = F.col(total) if isinstance(total, str) else total
+    approximate = F.col(approximate) if isinstance(approximate, str) else approximate
+    return F.coalesce(F.round(total, AMOUNT_SCALE).cast("double"), approximate)
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Aggregate: exact decimal sum of a double column, rounded to six places."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.sum(c.cast(AMOUNT_DECIMAL))
+    return settle(exact_total(c), F.sum(c))
 
 
 def first_item(*columns: str, order: tuple[str, ...] = ORDER) -> Column:
@@ -82,7 +102,8 @@ def invoice_rollup(items: DataFrame, order: tuple[str, ...] = ORDER) -> DataFram
 
     Columns: the key; ``items``; ``t1_items`` .. ``t4_items``; ``lo_state`` and
     ``hi_state``, the smallest and largest item state; ``amount_total``, the
-    exact decimal sum; ``first``, a struct of the first item's values.
+    exact decimal sum, and ``amount_float``, its floating-point fallback;
+    ``first``, a struct of the first item's values.
     ``items`` must carry ``item_state``.
     """
     state = F.col("item_state")
@@ -93,6 +114,7 @@ def invoice_rollup(items: DataFrame, order: tuple[str, ...] = ORDER) -> DataFram
         F.min(code).alias("_lo"),
         F.max(code).alias("_hi"),
         exact_total("vr_glosa").alias("amount_total"),
+        F.sum("vr_glosa").alias("amount_float"),
         first_item(*FIRST_VALUE_COLUMNS, order=order).alias("first"))
         .withColumn("lo_state", _state_text(F.col("_lo")))
         .withColumn("hi_state", _state_text(F.col("_hi")))
@@ -208,7 +230,7 @@ def invoice_summaries(rollup: DataFrame, null_safe: bool = False) -> DataFrame:
             .select(
                 "category", *KEY,
                 *[F.col(f"first.{c}").alias(c) for c in FIRST_VALUE_COLUMNS],
-                F.round(F.col("amount_total"), AMOUNT_SCALE).cast("double").alias("vr_glosa"),
+                settle("amount_total", "amount_float").alias("vr_glosa"),
                 F.col("items").alias("total_items_factura"),
                 F.col("t1_items").alias("con_cc_y_con_fr"),
                 F.col("t2_items").alias("con_cc_y_sin_fr"),

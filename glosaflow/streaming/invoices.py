@@ -57,6 +57,7 @@ def invoice_state(raw_stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         *[F.count_if(state == s).alias(f"{s.lower()}_items") for s in STATES],
         inv.exact_total("vr_glosa").alias("amount_total"),
+        F.sum("vr_glosa").alias("amount_float"),
         F.collect_set("_file").alias("files"))
 
 
@@ -167,7 +168,7 @@ def _publish_totals(path: str):
     def publish(updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(
             *KEY, *_COUNTS,
-            F.round("amount_total", inv.AMOUNT_SCALE).cast("double").alias("amount"),
+            inv.settle("amount_total", "amount_float").alias("amount"),
             F.size("files").cast("long").alias("files"))
         store.write_batch(rows, path, batch_id)
     return publish

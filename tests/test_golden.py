@@ -156,3 +156,17 @@ def test_edge_table_accounts_shown_empty_when_zero(edge_items):
     rows = report.filing_report(edge_items).where("tipo_de_fila = 'Detalle Ítem'").collect()
     shown = {r["n_factura"]: r["cuenta_de_cobro"] for r in rows if r["n_factura"] in (1004, 1003)}
     assert shown == {1004: None, 1003: None}
+
+
+def test_amounts_too_large_for_decimals_fall_back_instead_of_failing(spark):
+    # Made-up rows: one amount far beyond any real objection.
+    rows = [("FE", "2001", "601", "Norte", "1e40", "AI", "7", None),
+            ("FE", "2001", "601", "Norte", "5", "AI", "7", None),
+            ("FE", "2002", "602", "Norte", "1500,25", "AI", "7", None)]
+    raw = spark.createDataFrame(
+        [("big.xlsx", i + 2, T0, *r[:6], T1, *r[6:]) for i, r in enumerate(rows)],
+        RAW_TEXT_SCHEMA)
+    items = cleaning.clean_text_rows(raw)
+    got = {r["fc_docn"]: r["vr_glosa"] for r in report.summary_detail(items)
+           .where("tipo_de_fila = 'Resumen Factura'").collect()}
+    assert got == {2001: pytest.approx(1e40), 2002: 1500.25}
