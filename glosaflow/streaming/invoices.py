@@ -108,30 +108,38 @@ def _count_changes(batch: DataFrame) -> DataFrame:
 
 def _publish_counts(path: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        labels = F.broadcast(audit.category_label_table(spark))
-        history = store.read_batches_if_any(spark, path, COUNTS_SCHEMA)
-        last = None
-        if history is not None:
-            history = history.where(F.col(store.BATCH) < batch_id)
-            last = history.agg(F.max(store.BATCH)).first()[0]
-        zero = F.lit(0).cast("long")
-        if last is None:
-            previous = labels.select("category", zero.alias("invoices"), zero.alias("items"))
-        else:
-            previous = history.where(F.col(store.BATCH) == last).select(
-                "category", "invoices", "items")
-        current = (labels.join(previous, "category", "left")
-                   .join(_count_changes(batch), "category", "left")
-                   .select("category", "label",
-                           (F.coalesce("invoices", zero) + F.coalesce("d_invoices", zero))
-                           .alias("invoices"),
-                           (F.coalesce("items", zero) + F.coalesce("d_items", zero))
-                           .alias("items")))
-        store.write_batch(current.coalesce(1), path, batch_id)
+        batch = batch.persist()
+        try:
+            _write_counts(batch, batch_id, path)
+        finally:
+            batch.unpersist()
     return publish
 
 
+def _write_counts(batch: DataFrame, batch_id: int, path: str) -> None:
+    spark = batch.sparkSession
+    labels = F.broadcast(audit.category_label_table(spark))
+    history = store.read_batches_if_any(spark, path, COUNTS_SCHEMA)
+    last = None
+    if history is not None:
+        history = history.where(F.col(store.BATCH) < batch_id)
+        last = history.agg(F.max(store.BATCH)).first()[0]
+    zero = F.lit(0).cast("long")
+    if last is None:
+        previous = labels.select("category", zero.alias("invoices"), zero.alias("items"))
+    else:
+        previous = history.where(F.col(store.BATCH) == last).select(
+            "category", "invoices", "items")
+    current = (labels.join(previous, "category", "left")
+               .join(_count_changes(batch), "category", "left")
+               .select("category", "label",
+                       (F.coalesce("invoices", zero) + F.coalesce("d_invoices", zero))
+                       .alias("invoices"),
+                       (F.coalesce("items", zero) + F.coalesce("d_items", zero))
+                       .alias("items")))
+    store.write_batch(current.coalesce(1), path, batch_id)
+
+
 def start_category_counts(raw_stream: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> StreamingQuery:
     """Keep the five category counts current; the full five rows are published per batch.
