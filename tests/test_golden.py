@@ -80,7 +80,7 @@ def test_invoice_label(spark):
 T0 = datetime(2024, 1, 15, 9, 0, 0)
 T1 = datetime(2024, 2, 1, 17, 30, 0)
 
-# A hand-made edge table: dotted ids, dropped statuses, null fills, mixed invoices,
+# A made-up edge table: dotted ids, dropped statuses, null fills, mixed invoices,
 # a shared label, a null series and an unparsable number.
 EDGE = [
     ("FE", "1.001", "501", "Norte", "1500,50", "AI", "7.001", "2024-03-05 10:11:12"),

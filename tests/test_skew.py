@@ -26,6 +26,7 @@ def conf(spark, **settings):
 
 
 def _skewed_items(spark, n=60_000):
+    # Made-up items: every third row belongs to one capitation-style invoice.
     hot = F.col("id") % 3 == 0
     return spark.range(n).select(
         F.lit("f").alias("_file"), F.col("id").alias("_row"),

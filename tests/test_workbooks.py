@@ -12,6 +12,7 @@ from glosaflow.sources import tables, workbook
 from glosaflow.spec import RAW_COLUMNS, RAW_TEXT_SCHEMA
 from workbook_files import build_xlsx
 
+# Made-up rows for generated workbooks: text cells, then numeric cells.
 TEXT_ROWS = [
     {"gl_fecha": datetime(2024, 1, 15, 9, 0, 0), "fc_serie": "FE", "fc_docn": "1.001",
      "gl_docn": "501", "nom_terce": " Norte ", "vr_glosa": "1500,50", "estatus1": "AI",

@@ -23,7 +23,7 @@ def _raw(spark, rows):
         RAW_TEXT_SCHEMA)
 
 
-# Two items of one invoice, both with an account and a filing date.
+# Made-up rows: two items of one invoice, both with an account and a filing date.
 PURE_T1 = [("FE", "1.001", "501", "Norte", "1500,50", "AI", "7.001", "2024-03-05 10:11:12"),
            ("FE", "1001", "501", "Norte", "499.50", "C1", "7001", "2024-03-06 00:00:00")]
 
