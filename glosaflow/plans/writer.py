@@ -82,3 +82,16 @@ def run_workbook_ingest(files: DataFrame, rows_out: str, inventory_out: str) ->
     """Decode delivered workbooks into the raw item table and list every file's status."""
     workbook.workbook_rows(files).write.mode("overwrite").parquet(rows_out)
     workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)
+
+
+def run_filing_report_from_workbooks(files: DataFrame, out: str, inventory_out: str,
+                                     null_safe: bool = False) -> dict:
+    """Delivered workbooks to the written report, listing every file's status apart.
+
+    Unreadable files and files without the data sheet add no rows and do not
+    stop the job; the inventory is written first, so it exists even when the
+    job then fails because no clean item remains.
+    """
+    workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)
+    items = cleaning.clean_text_rows(workbook.workbook_rows(files))
+    return run_filing_report(items, out, null_safe)

@@ -139,3 +139,17 @@ def test_failures_name_the_part_that_failed(spark, scratch_dir):
     assert got == {"c.xlsx": ("unreadable", "not_a_zip_archive"),
                    "d.xlsx": ("no_data_sheet", "no_sheet_named_Hoja1"),
                    "e.xlsx": ("unreadable", "no_workbook_part")}
+
+
+def test_report_job_from_workbooks_lists_bad_files(spark, scratch_dir):
+    from glosaflow.plans import writer
+    folder = os.path.join(scratch_dir, "in")
+    os.makedirs(folder)
+    _write_files(folder)
+    files = tables.list_workbook_files(spark, folder)
+    out, listed = os.path.join(scratch_dir, "report"), os.path.join(scratch_dir, "inventory")
+    writer.run_filing_report_from_workbooks(files, out, listed)
+    statuses = {os.path.basename(r["path"]): r["status"]
+                for r in spark.read.parquet(listed).collect()}
+    assert statuses["c.xlsx"] == "unreadable" and statuses["d.xlsx"] == "no_data_sheet"
+    assert spark.read.parquet(out).count() > 0
