@@ -35,7 +35,7 @@ def test_job_matches_reference_sql(spark, scale, job, reference):
     assert_same_rows(spark_rows(job(spark, data_dir(scale))), duck_rows(con, reference))
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_approx_category_counts_within_bounds(spark, scale):
     folder = data_dir(scale)
     exact = {r["category"]: r for r in
@@ -55,7 +55,7 @@ def spark_rows_dicts(df):
     return [r.asDict() for r in df.collect()]
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_approx_amount_quantiles_within_rank_error(spark, scale):
     con = duck(scale)
     amounts = {}
@@ -75,7 +75,7 @@ def test_approx_amount_quantiles_within_rank_error(spark, scale):
             assert lo - slack <= target <= hi + slack
 
 
-@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.01", "sf0.1"])
 def test_approx_top_payers_bounds(spark, scale):
     con = duck(scale)
     from glosaflow.plans import sql
