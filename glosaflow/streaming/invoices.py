@@ -49,7 +49,8 @@ def invoice_state(raw_stream: DataFrame) -> DataFrame:
     """Running per-invoice totals of a raw row stream.
 
     Columns: the key, ``items``, ``t1_items`` .. ``t4_items``, the exact
-    decimal ``amount_total`` and ``files``, the set of export files seen.
+    decimal ``amount_total`` with its floating-point fallback ``amount_float``,
+    and ``files``, the set of export files seen.
     """
     items = inv.with_item_state(cleaning.clean_text_rows(raw_stream))
     state = F.col("item_state")
