@@ -59,3 +59,16 @@ def test_hot_invoice_is_split_and_exact(spark):
         summary = (report.summary_detail(items)
                    .where("fc_docn = 99999999 AND tipo_de_fila = 'Resumen Factura'").first())
         assert summary["total_items_factura"] == 20_000 and summary["vr_glosa"] == 30_000.0
+
+
+def test_hot_account_links_without_pairs(spark):
+    from glosaflow.operators import linking
+    from test_linking import brute_force
+    # Made-up items: every third item carries one shared account.
+    items = _skewed_items(spark, n=3_000).withColumn(
+        "gr_docn", F.when(F.col("_row") % 3 == 1, F.lit(42)).otherwise(F.col("gr_docn"))
+        .cast("long"))
+    got = {(r["fc_serie"], r["fc_docn"], r["gl_docn"]):
+           ((r["group_serie"], r["group_docn"], r["group_gl_docn"]), r["group_invoices"])
+           for r in linking.linked_invoice_groups(items).collect()}
+    assert got == brute_force([r.asDict() for r in items.collect()])
