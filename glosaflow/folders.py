@@ -1,4 +1,4 @@
-"""Fresh folders for intermediate results, under the session's shared folders."""
+"""Fresh folders for intermediate results, under the session's shared folder."""
 
 from __future__ import annotations
 
@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the session's shared folder.
 
-    The session's checkpoint folder is used when set, as a cluster names a
-    shared one there; otherwise the SQL warehouse folder.
+    That is the folder in ``spark.checkpoint.dir``, or the one set on the
+    context. Without either, a local session uses the SQL warehouse folder and
+    a cluster is refused, since its executors would write to their own disks.
     """
-    sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None) \
-        or spark.conf.get("spark.sql.warehouse.dir")
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/glosaflow-runs/{job}/{uuid.uuid4().hex}"
