@@ -2,7 +2,8 @@
 
 The likeness of a text is the mean over its hashed character 4-grams of
 ``log(p_trusted / p_raw)``. Both multinomials have BUCKETS hash buckets: the
-raw one counts every document, the trusted one the trusted documents. Text that
+raw one counts every document, the trusted one the trusted documents, which it takes
+for raw text as long as they are few. Text that
 the trusted set rarely holds, such as shouting, tables or stray symbols, scores
 well below zero; a fixed threshold decides.
 """
@@ -61,7 +62,8 @@ def likeness_table(docs: DataFrame, trusted_ids: DataFrame) -> np.ndarray:
     trusted[counted.bucket], raw[counted.bucket] = counted.trusted, counted.raw
     if not trusted.sum():
         return np.zeros(BUCKETS)
-    return np.log((trusted + 1) / (trusted.sum() + BUCKETS)) - np.log((raw + 1) / (raw.sum() + BUCKETS))
+    chance = (raw + 1) / (raw.sum() + BUCKETS)
+    return np.log((trusted + BUCKETS * chance) / (trusted.sum() + BUCKETS)) - np.log(chance)
 
 
 def _repeated_words(hashes: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:

@@ -46,10 +46,10 @@ def _gather(placed: DataFrame, shards: int, seed: int) -> DataFrame:
     held = (placed.where("linked").groupBy("text_key", "shard").agg(F.sum("size").alias("held"))
             .join(F.broadcast(room.select("shard", "room")), "shard"))
     best = (held.where("room > 0").groupBy("text_key")
-            .agg(F.max(F.struct("held", (-F.col("shard")).alias("order"))).alias("best"))
-            .select("text_key", F.col("best.held").alias("held_there"), (-F.col("best.order")).alias("wanted")))
+            .agg(F.max(F.struct("held", F.xxhash64("text_key", "shard").alias("draw"), "shard")).alias("best"))
+            .select("text_key", F.col("best.held").alias("held_there"), F.col("best.shard").alias("wanted")))
     wishes = (held.join(best, "text_key")
-              .where("wanted <> shard and (held_there > held or held_there = held and wanted < shard)")
+              .where("wanted <> shard and held_there >= held")
               .select("text_key", "shard", "wanted"))
     asking = placed.join(wishes, ["text_key", "shard"], "left").withColumn("cell", _cell(seed))
     so_far = Window.partitionBy("wanted").orderBy("cell")
