@@ -200,5 +200,6 @@ def audit_sample(summaries: DataFrame, fraction: float = 0.01, seed: int = 0) ->
     or the order of rows.
     """
     bits = 53
-    draw = F.xxhash64(F.lit(seed), "category", *KEY).bitwiseAND(F.lit((1 << bits) - 1))
+    nulls = [F.col(k).isNull() for k in KEY]  # a hash skips nulls, wherever they stand
+    draw = F.xxhash64(F.lit(seed), "category", *KEY, *nulls).bitwiseAND(F.lit((1 << bits) - 1))
     return summaries.where(draw.cast("double") < F.lit(fraction * float(1 << bits)))

@@ -60,13 +60,13 @@ def reconcile_counts(items: DataFrame) -> DataFrame:
                 (F.col("total_invoices") == F.col("category_sum_null_safe")).alias("ok_null_safe")))
 
 
-def warn_on_mismatch(reconciliation: DataFrame) -> dict:
-    """Collect the one-row reconciliation, log a warning on a mismatch and return it."""
+def warn_on_mismatch(reconciliation: DataFrame, null_safe: bool = False) -> dict:
+    """Collect the one-row reconciliation, log a warning on a mismatch of the key mode and return it."""
     row = reconciliation.first().asDict()
-    if not row["ok"]:
+    if not row["ok_null_safe" if null_safe else "ok"]:
         log.warning("category invoices add up to %s, the clean table holds %s distinct "
                     "invoices; pure invoices with a null key part count twice",
-                    row["category_sum"], row["total_invoices"])
+                    row["category_sum_null_safe" if null_safe else "category_sum"], row["total_invoices"])
     return row
 
 
@@ -84,3 +84,16 @@ def payer_reconciliation(items: DataFrame) -> DataFrame:
                  F.sum(F.size(inv.categories(False))).cast("long").alias("category_sum"),
                  F.count_if(twice).alias("double_counted"))
             .withColumn("ok", F.col("invoices") == F.col("category_sum")))
+
+
+def monthly_double_counts(items: DataFrame) -> DataFrame:
+    """Per payer and objection month of each invoice's first item: invoices under two categories.
+
+    A pure invoice with a null key part counts under its state and as mixed.
+    """
+    rollup = inv.invoice_rollup(inv.with_item_state(items))
+    return (rollup.groupBy(F.col("first.nom_terce").alias("payer"),
+                           F.trunc("first.gl_fecha", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("invoices"), F.count_if(inv.key_has_null()).alias("null_key_invoices"),
+                 F.count_if(inv.key_has_null() & inv.is_pure()).alias("double_counted"))
+            .withColumn("double_counted_share", F.col("double_counted") / F.col("invoices")))

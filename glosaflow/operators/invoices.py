@@ -177,27 +177,6 @@ def group_all_flag(df: DataFrame, keys: tuple[str, ...], predicate: Column,
     return join_on_key(df, flags, keys=keys)
 
 
-def pure_group_filter(df: DataFrame, predicate: Column,
-                      keys: tuple[str, ...] = KEY) -> DataFrame:
-    """The rows of the groups all of whose rows satisfy ``predicate``."""
-    pure = (df.groupBy(*keys).agg(F.bool_and(F.coalesce(predicate, F.lit(False))).alias("_all"))
-            .where("_all").drop("_all"))
-    return join_on_key(df, pure, "left_semi", keys=keys)
-
-
-def union_pure_keys(frames: list[DataFrame], keys: tuple[str, ...] = KEY) -> DataFrame:
-    """The key columns of several frames, appended (duplicates kept)."""
-    out = frames[0].select(*keys)
-    for frame in frames[1:]:
-        out = out.unionByName(frame.select(*keys))
-    return out
-
-
-def distinct_keys(keys_df: DataFrame) -> DataFrame:
-    """Duplicate key rows removed (nulls equal)."""
-    return keys_df.distinct()
-
-
 def mixed_anti_join(items: DataFrame, keys_df: DataFrame, keys: tuple[str, ...] = KEY,
                     null_safe: bool = False) -> DataFrame:
     """Items whose key matches no row of ``keys_df``; by default a null part matches nothing."""

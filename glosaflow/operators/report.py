@@ -184,7 +184,7 @@ def export_rename(report: DataFrame) -> DataFrame:
 def display_names() -> dict[str, str]:
     """Output column name to the display name written in report headers."""
     names = {out: display for _, out, display in REPORT_COLUMNS}
-    names.update({name: name for name, _ in GENERATED_COLUMNS})
+    names.update(GENERATED_COLUMNS)
     return names
 
 

@@ -4,18 +4,13 @@
   merged across partitions before the shuffle.
 * Amount quantiles: Greenwald-Khanna summaries (``percentile_approx``), whose
   answers are actual input values within the requested rank error.
-* Heavy-hitter payers: a Misra-Gries summary per partition, merged by a
-  plain aggregation. Each partition's summary undercounts a payer by at most
-  its rows / (capacity + 1), so the merged estimate undercounts by at most
-  N / (capacity + 1) overall, and memory per task is bounded by the capacity.
+* Heavy-hitter payers: Spark's frequent-items sketch (``approx_top_k``), merged
+  across partitions in the same aggregation that counts the rows. Its error and
+  its memory are bounded by the number of values it tracks.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +21,8 @@ from glosaflow.spec import KEY
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
+# Values that the frequent-items sketch tracks: counts err by less than 0.1% of the rows.
+TRACKED = 8192
 
 
 def approx_category_counts(classified: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -50,43 +47,19 @@ def approx_amount_quantiles(summaries: DataFrame,
                     F.col("q")[2].alias("p99")))
 
 
-def _misra_gries(values: Iterator[pd.Series], capacity: int) -> dict:
-    counts: dict = {}
-    for batch in values:
-        for value, n in batch.value_counts(sort=False).items():
-            counts[value] = counts.get(value, 0) + int(n)
-        if len(counts) > capacity:
-            # Subtract the (capacity + 1)-th largest count from every counter.
-            cut = heapq.nlargest(capacity + 1, counts.values())[-1]
-            counts = {v: n - cut for v, n in counts.items() if n > cut}
-    return counts
-
-
-def _summaries(capacity: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = _misra_gries((b["value"] for b in batches), capacity)
-        yield pd.DataFrame(list(counts.items()), columns=["value", "est"])
-    return summarize
-
-
 def approx_heavy_hitters(values: DataFrame, column: str, report_share: float = 0.02,
-                         ignore_share: float = 0.01, error_share: float = 0.005) -> DataFrame:
+                         ignore_share: float = 0.01, tracked: int = TRACKED) -> DataFrame:
     """Values of ``column`` holding at least ``report_share`` of the rows, in one pass.
 
     Every value at or above ``report_share`` is reported, none below
-    ``ignore_share``, each with an estimate within ``error_share`` of the row
-    count. Nulls are not counted.
+    ``ignore_share``. Nulls are not counted.
     """
-    capacity = int(1.0 / error_share) * 2
     threshold = (report_share + ignore_share) / 2
-    present = values.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
-    schema = f"value {values.schema[column].dataType.simpleString()}, est long"
-    partials = present.mapInPandas(_summaries(capacity), schema)
-    merged = partials.groupBy("value").agg(F.sum("est").alias("est"))
-    # N, the number of counted rows: a plain count, passed in as a scalar subquery.
-    total = present.select(F.count(F.lit(1))).scalar()
-    return (merged.where(F.col("est") >= total * F.lit(threshold))
-            .select(F.col("value").alias(column), "est"))
+    most = int(1 / threshold) + 1
+    return (values.where(F.col(column).isNotNull())
+            .agg(F.expr(f"approx_top_k({column}, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("rows"))
+            .select(F.explode("top").alias("t"), "rows").where(F.col("t.count") >= F.col("rows") * threshold)
+            .select(F.col("t.item").alias(column), F.col("t.count").alias("est")))
 
 
 def approx_top_payers(items: DataFrame) -> DataFrame:

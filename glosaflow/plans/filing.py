@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from glosaflow.operators import audit, cleaning, report
+from glosaflow.operators import arrivals, audit, cleaning, report
 from glosaflow.operators import invoices as inv
 from glosaflow.plans import sql
 from glosaflow.sources import tables
@@ -312,3 +312,43 @@ FROM inv JOIN cnt ON inv.fc_serie IS NOT DISTINCT FROM cnt.fc_serie
   AND inv.gl_docn IS NOT DISTINCT FROM cnt.gl_docn
 GROUP BY payer
 """
+
+
+def payer_monthly_trend_of_double_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payer and objection month, the invoices counted under two categories."""
+    return audit.monthly_double_counts(clean_rows(spark, folder))
+
+
+PAYER_MONTHLY_TREND_OF_DOUBLE_COUNTS_SQL = f"""
+WITH {sql.CLEAN_CTE},
+inv AS (SELECT fc_serie IS NULL OR fc_docn IS NULL OR gl_docn IS NULL AS no_key,
+               count(DISTINCT {sql.STATE}) = 1 AS pure,
+               arg_min(row(nom_terce), (_file, _row)) AS payer, arg_min(row(gl_fecha), (_file, _row)) AS day
+        FROM clean GROUP BY fc_serie, fc_docn, gl_docn)
+SELECT payer[1] AS payer, CAST(date_trunc('month', day[1]) AS DATE) AS month, count(*) AS invoices,
+       count(*) FILTER (WHERE no_key) AS null_key_invoices, count(*) FILTER (WHERE no_key AND pure) AS double_counted,
+       count(*) FILTER (WHERE no_key AND pure) / count(*) AS double_counted_share
+FROM inv GROUP BY 1, 2"""
+
+
+def filing_delay_by_category_transition(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between the first and the late item of invoices that become mixed."""
+    return arrivals.transition_delays(clean_rows(spark, folder), tables.read_table(spark, folder, tables.DELIVERIES))
+
+
+FILING_DELAY_BY_CATEGORY_TRANSITION_SQL = f"""
+WITH {sql.CLEAN_CTE},
+logged AS (SELECT _file, CAST(min(delivered_at) AS DATE) AS arrived FROM glosa_deliveries
+           WHERE delivered_at IS NOT NULL GROUP BY _file),
+items AS (SELECT clean.*, {sql.STATE} AS item_state, arrived,
+                 min(arrived) OVER (PARTITION BY fc_serie, fc_docn, gl_docn) AS first_day
+          FROM clean JOIN logged USING (_file)),
+began AS (SELECT *, min(CASE WHEN arrived = first_day THEN item_state END) OVER k AS lo,
+                    max(CASE WHEN arrived = first_day THEN item_state END) OVER k AS hi
+          FROM items WINDOW k AS (PARTITION BY fc_serie, fc_docn, gl_docn)),
+late AS (SELECT lo AS from_state, item_state AS late_state, arrived - first_day AS days,
+                row_number() OVER (PARTITION BY fc_serie, fc_docn, gl_docn ORDER BY arrived, _file, _row) AS n
+         FROM began WHERE lo = hi AND item_state <> lo)
+SELECT from_state, late_state, count(*) AS invoices, min(days) AS min_days,
+       quantile_disc(days, 0.5) AS median_days, avg(days) AS mean_days, max(days) AS max_days
+FROM late WHERE n = 1 GROUP BY from_state, late_state"""

@@ -26,7 +26,7 @@ from glosaflow.plans.workbooks import workbook_ingest
 from glosaflow.plans import writer
 from glosaflow.folders import run_folder
 from glosaflow.sources import tables
-from glosaflow.spec import DETAIL_ROW, KEY, STATES, SUMMARY_ROW
+from glosaflow.spec import DETAIL_ROW, GENERATED_COLUMNS, KEY, REPORT_COLUMNS, STATES, SUMMARY_ROW
 
 _C = sql.CLEAN_CTE
 
@@ -240,16 +240,16 @@ def display_formats(spark: SparkSession, folder: str) -> DataFrame:
     return report.export_text(report.filing_report(clean_rows(spark, folder)))
 
 
-def _pure_items(staged: DataFrame) -> list[DataFrame]:
-    return [inv.pure_group_filter(staged, p).withColumn("state", F.lit(s))
-            for s, p in _state_predicates().items()]
+def _pure_states(staged: DataFrame) -> DataFrame:
+    """The key and ``state`` of every invoice whose items all share one state."""
+    return (staged.groupBy(*KEY).agg(F.min("item_state").alias("state"), F.max("item_state").alias("_last"))
+            .where("state = _last").drop("_last"))
 
 
 def mixed_anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """Clean items whose key matches no pure invoice key; a null part matches nothing."""
     staged = _staged(spark, folder)
-    keys = inv.distinct_keys(inv.union_pure_keys(_pure_items(staged)))
-    return inv.mixed_anti_join(staged, keys).select("_file", "_row", *KEY, "item_state")
+    return inv.mixed_anti_join(staged, _pure_states(staged)).select("_file", "_row", *KEY, "item_state")
 
 
 _LONG_WAY = f"WITH {_C}, {sql.classified_cte()}"
@@ -260,7 +260,8 @@ SELECT _file, _row, fc_serie, fc_docn, gl_docn, item_state FROM classified WHERE
 
 def union_pure_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The keys of the items of the four pure sets, appended (one row per item)."""
-    return inv.union_pure_keys(_pure_items(_staged(spark, folder)))
+    staged = _staged(spark, folder)
+    return inv.join_on_key(staged, _pure_states(staged), "left_semi").select(*KEY)
 
 
 UNION_PURE_KEYS_SQL = f"{_LONG_WAY} SELECT fc_serie, fc_docn, gl_docn FROM classified_pure"
@@ -268,7 +269,7 @@ UNION_PURE_KEYS_SQL = f"{_LONG_WAY} SELECT fc_serie, fc_docn, gl_docn FROM class
 
 def distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct keys of the pure invoices."""
-    return inv.distinct_keys(inv.union_pure_keys(_pure_items(_staged(spark, folder))))
+    return _pure_states(_staged(spark, folder)).select(*KEY)
 
 
 DISTINCT_KEYS_SQL = f"{_LONG_WAY} SELECT * FROM classified_keys"
@@ -337,11 +338,8 @@ SELECT _file, _row, fc_serie, fc_docn, gl_docn, pT1 AS all_t1, pT2 AS all_t2, pT
 
 def pure_group_filter(spark: SparkSession, folder: str) -> DataFrame:
     """The items of invoices all of whose items share one state, with that state."""
-    out = None
-    for frame in _pure_items(_staged(spark, folder)):
-        frame = frame.select("_file", "_row", *KEY, "state")
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    staged = _staged(spark, folder)
+    return inv.join_on_key(staged, _pure_states(staged)).select("_file", "_row", *KEY, "state")
 
 
 PURE_GROUP_FILTER_SQL = f"""{_LONG_WAY}
@@ -359,8 +357,7 @@ REPORT_SORT_SQL = REPORT_ORDER_SQL
 def align_schemas(spark: SparkSession, folder: str) -> DataFrame:
     """Summary and detail rows aligned to the report columns, tagged by side."""
     summaries, classified = report.summary_and_details(clean_rows(spark, folder))
-    columns = tuple(report.report_projection(report.summary_detail(
-        clean_rows(spark, folder))).columns)
+    columns = tuple([clean for clean, _, _ in REPORT_COLUMNS] + [name for name, _ in GENERATED_COLUMNS])
     summary_side = summaries.withColumn("tipo_de_fila", F.lit(SUMMARY_ROW))
     detail_side = report.row_type_tag(classified, DETAIL_ROW)
     a, b = report.align_schemas(summary_side.select("category", *summary_side.columns[1:]),

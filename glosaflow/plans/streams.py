@@ -1,6 +1,6 @@
 """Continuous jobs run once over a whole delivered table, as a stream.
 
-Each job reads the table's Parquet file as a file stream, processes
+Each job reads the table's Parquet files as a file stream, processes
 everything available, stops, and returns its stored result. State and
 outputs go to a fresh folder under the session's shared folder, so a run
 never mixes with an earlier one.
@@ -17,8 +17,13 @@ from glosaflow.streaming import merge
 from glosaflow.streaming import workbooks as live_books
 
 
+def _files_of(folder: str, table: str) -> str:
+    """A pattern for the table's files, whether it is one file or a folder of part files."""
+    return tables.table_path(folder, f"{{{table}}}")
+
+
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return live.read_raw_stream(spark, folder, pattern=f"{tables.TEXT_ROWS}.parquet")
+    return live.read_raw_stream(spark, _files_of(folder, tables.TEXT_ROWS))
 
 
 def clean_items_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +59,7 @@ def classify_invoices_stream(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows of the delivered workbooks, ingested as a stream of files."""
     out = run_folder(spark, "workbook_ingest")
-    files = live_books.read_listing_stream(spark, folder, f"{tables.WORKBOOKS}.parquet")
+    files = live_books.read_listing_stream(spark, _files_of(folder, tables.WORKBOOKS), "*.parquet")
     live_books.start_ingest(files, out, f"{out}/_checkpoint").awaitTermination()
     return live_books.read_ingested_rows(spark, out)
 

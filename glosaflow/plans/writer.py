@@ -36,7 +36,7 @@ def _sorted_for_write(df: DataFrame, group: str) -> DataFrame:
 def write_report(positioned: DataFrame, out: str, fmt: str = "parquet") -> None:
     """Write a positioned report, partitioned by category, under display names."""
     renamed = report.export_rename(positioned)
-    (_sorted_for_write(renamed, "category").write.mode("overwrite")
+    (_sorted_for_write(renamed, "category").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("category").format(fmt).save(out))
 
 
@@ -47,14 +47,16 @@ def write_export(text: DataFrame, out: str) -> None:
         "sheet", "position",
         *[F.col(c).alias(names.get(c, c)) for c in text.columns if c not in ("sheet", "position")])
     (_sorted_for_write(renamed, "sheet").drop("position").write.mode("overwrite")
-     .partitionBy("sheet").option("header", "true").csv(out))
+     .option("partitionOverwriteMode", "static").partitionBy("sheet")
+     .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+     .csv(out))
 
 
 def run_filing_report(items: DataFrame, out: str, null_safe: bool = False,
                       order: tuple[str, ...] = ORDER, fmt: str = "parquet") -> dict:
     """Clean items to the written report; returns the reconciliation figures."""
     ensure_items(items)
-    figures = audit.warn_on_mismatch(audit.reconcile_counts(items))
+    figures = audit.warn_on_mismatch(audit.reconcile_counts(items), null_safe)
     write_report(report.filing_report(items, null_safe, order=order), out, fmt)
     return figures
 
@@ -70,12 +72,16 @@ def run_clean_items(raw: DataFrame, clean_out: str, rejects_out: str,
     """Write the clean item table and, apart from it, the quarantined rejects.
 
     The input schema is checked before anything runs. Both outputs are
-    partitioned by export file, so a rerun of one month replaces its files.
+    partitioned by export file, and a run replaces only the files it holds, so
+    months can be written and rewritten one by one.
     """
+    def write(df: DataFrame, out: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_file").parquet(out))
+
     clean = cleaning.clean_typed_rows(raw) if typed_cells else cleaning.clean_text_rows(raw)
-    clean.write.mode("overwrite").partitionBy("_file").parquet(clean_out)
-    cleaning.cleaning_rejects(raw).write.mode("overwrite").partitionBy("_file") \
-        .parquet(rejects_out)
+    write(clean, clean_out)
+    write(cleaning.cleaning_rejects(raw), rejects_out)
 
 
 def run_workbook_ingest(files: DataFrame, rows_out: str, inventory_out: str) -> None:

@@ -20,6 +20,7 @@ from glosaflow.spec import (
 TEXT_ROWS = "glosa_rows"
 TYPED_ROWS = "glosa_rows_typed"
 WORKBOOKS = "glosa_workbooks"
+DELIVERIES = "glosa_deliveries"
 
 _DATE_LIKE = (T.TimestampNTZType(), T.TimestampType(), T.DateType())
 

@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-PROJECT_TABLES = ("glosa_rows", "glosa_rows_typed", "glosa_workbooks")
+PROJECT_TABLES = ("glosa_rows", "glosa_rows_typed", "glosa_workbooks", "glosa_deliveries")
 
 
 def data_dir(scale: str) -> str:

@@ -24,6 +24,8 @@ CASES = [
     (filing.mixed_invoice_items, filing.MIXED_INVOICE_ITEMS_SQL),
     (filing.invoice_totals, filing.INVOICE_TOTALS_SQL),
     (filing.invoice_first_values, filing.INVOICE_FIRST_VALUES_SQL),
+    (filing.payer_monthly_trend_of_double_counts, filing.PAYER_MONTHLY_TREND_OF_DOUBLE_COUNTS_SQL),
+    (filing.filing_delay_by_category_transition, filing.FILING_DELAY_BY_CATEGORY_TRANSITION_SQL),
 ]
 
 
