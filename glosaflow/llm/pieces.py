@@ -26,8 +26,9 @@ SPACE = "▁"
 #: Stands for a space mark that the text itself holds; no piece has it.
 LITERAL_MARK = 0x110000
 BASE = np.uint64(0x9E3779B97F4A7C15)
+PRESENT_SHIFT = np.uint64(44)
 #: Words that a task remembers, and words searched at a time.
-REMEMBERED, TOGETHER = 300_000, 10_000
+REMEMBERED, TOGETHER = 300_000, 2000
 #: How far an uncovered character scores below the worst piece.
 PENALTY = 10.0
 WORDS = re.compile(" *[^ ]+| +")
@@ -35,9 +36,13 @@ WORDS = re.compile(" *[^ ]+| +")
 
 @dataclass
 class Pieces:
-    """Sorted hashes of the pieces with scores and ids, the longest piece, ids of the 256 bytes, and each id's bytes."""
+    """Sorted hashes of the pieces with scores and ids, the longest piece, ids of the 256 bytes, and each id's bytes.
+
+    ``present`` tells by the upper bits of a hash whether a piece may have it, which spares most searches.
+    """
 
     keys: np.ndarray
+    present: np.ndarray
     scores: np.ndarray
     ids: np.ndarray
     longest: int
@@ -76,7 +81,9 @@ def load_pieces(model_file: str) -> Pieces:
                 plain.append((piece, model.get_score(i), i))
     keys = np.array([_prefixes(np.array([list(map(ord, p))], np.uint64))[0, -1] for p, _, _ in plain], np.uint64)
     order = np.argsort(keys)
-    return Pieces(keys[order], np.array([s for _, s, _ in plain])[order],
+    present = np.zeros(1 << 20, bool)
+    present[keys >> PRESENT_SHIFT] = True
+    return Pieces(keys[order], present, np.array([s for _, s, _ in plain])[order],
                   np.array([i for *_, i in plain], np.int32)[order], max(len(p) for p, _, _ in plain), byte_ids, spelled)
 
 
@@ -90,18 +97,22 @@ def best_pieces(words: list[str], pieces: Pieces) -> list[list[int]]:
     best = np.zeros((len(words), length + 1))
     origin = np.zeros((len(words), length + 1), np.int32)
     chosen = np.zeros((len(words), length + 1), np.int32)
-    everyone = np.arange(len(words))
+    everyone, uncovered = np.arange(len(words)), pieces.scores.min() - PENALTY
     for end in range(1, length + 1):
         reach = min(end, pieces.longest)
         wanted = hashes[:, end:end + 1] - hashes[:, end - reach:end] * powers[reach:0:-1]
-        at = np.minimum(np.searchsorted(pieces.keys, wanted), len(pieces.keys) - 1)
-        known = pieces.keys[at] == wanted
-        scores = np.where(known, pieces.scores[at], -np.inf)
-        scores[:, -1] = np.where(known[:, -1], scores[:, -1], pieces.scores.min() - PENALTY)
+        word, column = np.nonzero(pieces.present[wanted >> PRESENT_SHIFT])
+        probes = wanted[word, column]
+        at = np.minimum(np.searchsorted(pieces.keys, probes), len(pieces.keys) - 1)
+        good = pieces.keys[at] == probes
+        word, column, at = word[good], column[good], at[good]
+        scores, ids = np.full(wanted.shape, -np.inf), np.full(wanted.shape, -1, np.int32)
+        scores[word, column], ids[word, column] = pieces.scores[at], pieces.ids[at]
+        scores[ids[:, -1] < 0, -1] = uncovered
         scores += best[:, end - reach:end]
         top = scores.argmax(axis=1)
         best[:, end], origin[:, end] = scores[everyone, top], end - reach + top
-        chosen[:, end] = np.where(known[everyone, top], pieces.ids[at[everyone, top]], -1)
+        chosen[:, end] = ids[everyone, top]
     out = []
     for word, origins, ids in zip(words, origin.tolist(), chosen.tolist()):
         end, found = length, []
