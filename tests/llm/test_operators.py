@@ -12,8 +12,11 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
+from sample_documents import documents, no_documents
 from glosaflow.llm import chat, components, jobs, language, mixing, pieces, private, quality, scoring, sharding, simhash, topk
 
+__all__ = ["documents", "no_documents"]  # fixtures
+
 
 def texts_of(documents) -> dict[int, str]:
     return {r.doc_id: r.text or "" for r in documents.collect()}
