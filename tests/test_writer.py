@@ -38,7 +38,7 @@ def test_only_non_empty_categories_are_written(spark, scratch_dir):
     assert "N° Factura" in back.columns and "No. Paciente (Gl_docn)" in back.columns
     rows = back.orderBy("position").collect()
     assert [r["Tipo de Fila"] for r in rows] == ["Resumen Factura", "Detalle Ítem", "Detalle Ítem"]
-    assert rows[0]["Valor Glosa"] == 2000.0 and rows[0]["total_items_factura"] == 2
+    assert rows[0]["Valor Glosa"] == 2000.0 and rows[0]["Total Items Factura"] == 2
 
 
 def test_empty_clean_table_fails_without_output(spark, scratch_dir):
