@@ -7,6 +7,11 @@ hashes of all substrings that end there, taken from prefix hashes, are looked
 up among the sorted hashes of the pieces, and the best predecessor is stored.
 Each task remembers the words it has met, so it searches a frequent word once.
 
+**Merge models.** The scores of a model made for merging only say which merge
+goes first. There the search weighs steps instead: a piece may follow another
+only if merging would not join characters across their border. One step into
+each position passes, so the search gives the very pieces that merging gives.
+
 A character that no piece covers is written as its UTF-8 bytes, so decoding
 gives every text back exactly.
 """
@@ -19,9 +24,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from glosaflow.llm import textbatch as tb
+
 SPACE = "▁"
 #: Stands for a space mark that the text itself holds; no piece has it.
 LITERAL_MARK = 0x110000
@@ -29,16 +37,71 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 PRESENT_SHIFT = np.uint64(44)
 #: Words that a task remembers, and words searched at a time.
 REMEMBERED, TOGETHER = 300_000, 2000
+#: Text whose new words are searched together, about; a text is never cut.
+BLOCK_BYTES = 1 << 22
+#: Pairs of neighbours whose verdict a task remembers, as a power of two.
+MET_BITS = 20
 #: How far an uncovered character scores below the worst piece.
 PENALTY = 10.0
 WORDS = re.compile(" *[^ ]+| +")
 
 
+class Merges:
+    """Which pieces may stand side by side after merging.
+
+    Pieces are numbered in the order of merging, single characters first.
+    ``parts`` holds the two pieces that each number was last merged from.
+    Undoing the merges of two neighbours, the latest first, shows every pair
+    that ever met at their border; a pair that would have merged by then rules
+    the two out.
+    """
+
+    def __init__(self, parts: np.ndarray, singles: int) -> None:
+        self.parts, self.singles = parts, singles
+        whole = np.flatnonzero(parts[:, 0] >= 0)
+        keys = parts[whole, 0] << 32 | parts[whole, 1]
+        order = np.argsort(keys)
+        self.keys, self.merged = keys[order], whole[order]
+        self.met = self.verdicts = None
+
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        out, todo = np.ones(len(left), bool), np.arange(len(left))
+        limit = np.full(len(left), len(self.parts))
+        while len(todo):
+            pair = left << 32 | right
+            at = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+            joined = (self.keys[at] == pair) & (self.merged[at] < limit)
+            out[todo[joined]] = False
+            more = ~joined & (np.maximum(left, right) >= self.singles)
+            todo, left, right = todo[more], left[more], right[more]
+            later = left > right
+            limit = np.where(later, left, right + 1)
+            left, right = np.where(later, self.parts[left, 1], left), np.where(later, right, self.parts[right, 0])
+        return out
+
+    def allow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each ``right`` may follow its ``left``; -1 on the left stands for no piece."""
+        if self.met is None:  # made where it is used, so that tasks aren't sent it
+            self.met, self.verdicts = np.full(1 << MET_BITS, -1, np.int64), np.zeros(1 << MET_BITS, bool)
+        pair = left << 32 | right
+        place = (tb.mixed(pair) >> np.uint64(64 - MET_BITS)).astype(np.int64)
+        out, new = self.verdicts[place], (self.met[place] != pair) & (left >= 0)
+        if new.any():
+            fresh, back = np.unique(pair[new], return_inverse=True)
+            verdicts = self._apart(fresh >> 32, fresh & 0xFFFFFFFF)
+            out[new] = verdicts[back]
+            self.met[place[new]], self.verdicts[place[new]] = pair[new], out[new]
+            # Two new pairs may share a place; the one that stays must have its own verdict.
+            self.verdicts[place[new]] = verdicts[np.searchsorted(fresh, self.met[place[new]])]
+        return out | (left < 0)
+
+
 @dataclass
 class Pieces:
     """Sorted hashes of the pieces with scores and ids, the longest piece, ids of the 256 bytes, and each id's bytes.
 
     ``present`` tells by the upper bits of a hash whether a piece may have it, which spares most searches.
+    A merge model also has the number of each piece in the order of merging, and its ``merges``.
     """
 
     keys: np.ndarray
@@ -48,6 +111,8 @@ class Pieces:
     longest: int
     byte_ids: np.ndarray
     spelled: list[bytes]
+    numbers: np.ndarray
+    merges: Merges | None
 
 
 def _powers(n: int) -> np.ndarray:
@@ -62,6 +127,34 @@ def _prefixes(points: np.ndarray) -> np.ndarray:
     return out
 
 
+def merge_order(plain: list[tuple[str, float, int]]) -> tuple[list[tuple[str, float, int]], np.ndarray, int]:
+    """Pieces that merging can reach, in its order, the two parts of each, and how many are single characters."""
+    singles = [p for p in plain if len(p[0]) == 1]
+    reached, numbers = list(singles), {p[0]: n for n, p in enumerate(singles)}
+    parts, merged = [(-1, -1)] * len(singles), {}
+
+    def apart(left: int, right: int) -> bool:
+        limit = len(parts)
+        while merged.get((left, right), limit) >= limit:
+            if max(left, right) < len(singles):
+                return True
+            if left > right:
+                limit, left = left, parts[left][1]
+            else:
+                limit, right = right + 1, parts[right][0]
+        return False
+
+    for piece in sorted((p for p in plain if len(p[0]) > 1), key=lambda p: -p[1]):
+        text = piece[0]
+        halves = ((numbers.get(text[:k], -1), numbers.get(text[k:], -1)) for k in range(1, len(text)))
+        pair = next((h for h in halves if min(h) >= 0 and apart(*h)), None)
+        if pair:
+            merged[pair] = numbers[text] = len(parts)
+            parts.append(pair)
+            reached.append(piece)
+    return reached, np.array(parts, np.int64).reshape(-1, 2), len(singles)
+
+
 def load_pieces(model_file: str) -> Pieces:
     """The pieces of a SentencePiece model with byte fallback, read on the driver."""
     from sentencepiece import SentencePieceProcessor
@@ -79,12 +172,17 @@ def load_pieces(model_file: str) -> Pieces:
             spelled.append(piece.replace(SPACE, " ").encode())
             if not re.search(f"[^{SPACE}]{SPACE}", piece):
                 plain.append((piece, model.get_score(i), i))
+    merges = None
+    if all(score == int(score) for _, score, _ in plain):
+        plain, parts, singles = merge_order(plain)
+        plain, merges = [(piece, 0.0, i) for piece, _, i in plain], Merges(parts, singles)
     keys = np.array([_prefixes(np.array([list(map(ord, p))], np.uint64))[0, -1] for p, _, _ in plain], np.uint64)
     order = np.argsort(keys)
     present = np.zeros(1 << 20, bool)
     present[keys >> PRESENT_SHIFT] = True
     return Pieces(keys[order], present, np.array([s for _, s, _ in plain])[order],
-                  np.array([i for *_, i in plain], np.int32)[order], max(len(p) for p, _, _ in plain), byte_ids, spelled)
+                  np.array([i for *_, i in plain], np.int32)[order], max(len(p) for p, _, _ in plain), byte_ids, spelled,
+                  order, merges)
 
 
 def best_pieces(words: list[str], pieces: Pieces) -> list[list[int]]:
@@ -97,6 +195,7 @@ def best_pieces(words: list[str], pieces: Pieces) -> list[list[int]]:
     best = np.zeros((len(words), length + 1))
     origin = np.zeros((len(words), length + 1), np.int32)
     chosen = np.zeros((len(words), length + 1), np.int32)
+    latest = np.full((len(words), length + 1), -1)
     everyone, uncovered = np.arange(len(words)), pieces.scores.min() - PENALTY
     for end in range(1, length + 1):
         reach = min(end, pieces.longest)
@@ -106,6 +205,10 @@ def best_pieces(words: list[str], pieces: Pieces) -> list[list[int]]:
         at = np.minimum(np.searchsorted(pieces.keys, probes), len(pieces.keys) - 1)
         good = pieces.keys[at] == probes
         word, column, at = word[good], column[good], at[good]
+        if pieces.merges:
+            good = pieces.merges.allow(latest[word, end - reach + column], pieces.numbers[at])
+            word, column, at = word[good], column[good], at[good]
+            latest[word, end] = pieces.numbers[at]
         scores, ids = np.full(wanted.shape, -np.inf), np.full(wanted.shape, -1, np.int32)
         scores[word, column], ids[word, column] = pieces.scores[at], pieces.ids[at]
         scores[ids[:, -1] < 0, -1] = uncovered
@@ -146,8 +249,10 @@ def encoded(docs: DataFrame, pieces: Pieces) -> DataFrame:
     def encode(it):
         known: dict[str, list[int]] = {}
         for batch in it:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
+            block = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
+            cuts = sorted({0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows})
+            for first, last in zip(cuts, cuts[1:]):
+                part = batch.slice(first, last - first)
                 texts = [WORDS.findall(" " + t) if t else [] for t in part.column(1).to_pylist()]
                 if len(known) > REMEMBERED:
                     known = {}

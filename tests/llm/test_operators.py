@@ -8,9 +8,11 @@ import os
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from sample_documents import documents, no_documents
 from glosaflow.llm import chat, components, jobs, language, mixing, pieces, private, quality, scoring, sharding, simhash, topk
@@ -154,18 +156,28 @@ def test_mix_meets_targets_and_repeats_at_most_three_times(spark, documents, no_
     assert mixing.mixed_sizes(no_documents).count() == mixing.mixed_documents(no_documents).count() == 0
 
 
-def test_pieces_round_trip_with_the_best_score(spark, documents, no_documents):
+def test_pieces_are_those_of_merging_and_give_the_text_back(spark, documents, no_documents):
     model = pieces.load_pieces(jobs.model_file())
-    back = pieces.decoded(pieces.encoded(documents, model), model).collect()
-    assert {r.doc_id: r.text for r in back} == texts_of(documents)
+    library = SentencePieceProcessor(model_file=jobs.model_file())
+    texts = texts_of(documents)
+    rows = {r.doc_id: r for r in pieces.decoded(pieces.encoded(documents, model), model).collect()}
+    assert {i: r.text for i, r in rows.items()} == texts
+    # The library can't tell the space mark from a space, so texts that hold it are left out.
+    assert all(rows[i].tokens == library.encode(t) for i, t in texts.items() if pieces.SPACE not in t)
+    assert pieces.encoded(no_documents, model).count() == 0
+
+
+def test_pieces_with_scores_have_the_best_sum():
+    model = pieces.load_pieces(jobs.model_file())
+    model = replace(model, merges=None, scores=-np.random.default_rng(4).integers(1, 99, len(model.ids)).astype(float))
     scores = dict(zip(model.ids.tolist(), model.scores.tolist()))
     known = {model.spelled[i]: s for i, s in scores.items()}
     for word in (" together", " ationthe", " éstand"):
+        points = [c.encode() for c in word]
         best = [0.0]
         for end in range(1, len(word) + 1):
-            best.append(max(best[k] + known.get(word[k:end].encode(), -math.inf) for k in range(end)))
+            best.append(max(best[k] + known.get(b"".join(points[k:end]), -math.inf) for k in range(end)))
         assert sum(scores[i] for i in pieces.best_pieces([word], model)[0]) == best[-1]
-    assert pieces.encoded(no_documents, model).count() == 0
 
 
 def test_language_of_held_out_texts(spark, no_documents):
