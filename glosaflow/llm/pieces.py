@@ -38,7 +38,7 @@ PRESENT_SHIFT = np.uint64(44)
 #: Words that a task remembers, and words searched at a time.
 REMEMBERED, TOGETHER = 300_000, 2000
 #: Text whose new words are searched together, about; a text is never cut.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: Pairs of neighbours whose verdict a task remembers, as a power of two.
 MET_BITS = 20
 #: How far an uncovered character scores below the worst piece.
