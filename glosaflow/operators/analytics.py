@@ -4,7 +4,7 @@ Per-payer, per-month and per-category figures are plain aggregations with
 partial aggregation before the shuffle. Top-k reports use ``rank()`` under a
 filter, which Spark turns into a per-partition group limit before the
 exchange, so only the candidates travel. Money is summed exactly as decimals
-(with a floating-point fallback only for amounts too large for the decimal type).
+(amounts too large for any real invoice have a floating-point sum of their own).
 """
 
 from __future__ import annotations
@@ -50,10 +50,10 @@ def monthly_category_trend(rollup: DataFrame) -> DataFrame:
     return (rollup
             .select(F.trunc(F.col("first.gl_fecha"), "month").alias("month"),
                     F.explode(inv.categories(null_safe=True)).alias("category"),
-                    "items", "amount_total", "amount_float")
+                    "items", "amount_total", "amount_large")
             .groupBy("month", "category")
             .agg(F.count(F.lit(1)).alias("invoices"), F.sum("items").alias("items"),
-                 inv.settle(inv.merged_total("amount_total"), F.sum("amount_float"))
+                 inv.settle(F.sum("amount_total"), F.sum("amount_large"))
                  .alias("amount")))
 
 

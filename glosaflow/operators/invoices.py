@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from glosaflow.spec import KEY, MIXED, ORDER, STATES
 
-# Exact money arithmetic: amounts are summed as decimals, then rounded. A group
-# whose amounts do not fit this decimal falls back to a floating-point sum
-# rather than failing the job.
+# Exact money arithmetic: amounts are summed as decimals, then rounded. Ten
+# billion amounts below LARGE always fit. The others, which no real invoice
+# has, get a sum of their own, so they never swallow the amounts beside them.
 AMOUNT_DECIMAL = "decimal(38,10)"
+LARGE = 1e18
 AMOUNT_SCALE = 6
 
 # Values of an invoice's first item (smallest _file, then _row) shown on its summary.
@@ -63,33 +64,30 @@ def key_has_null() -> Column:
 
 
 def exact_total(c: Column | str) -> Column:
-    """Aggregate: exact decimal sum, kept as a decimal for further merging.
+    """Aggregate: exact decimal sum of the amounts below LARGE, kept as a decimal for further merging.
 
-    Null when an amount or the sum does not fit the decimal type.
+    Null when there is none.
     """
     c = F.col(c) if isinstance(c, str) else c
-    exact = c.try_cast(AMOUNT_DECIMAL)
-    lost = F.bool_or(exact.isNull() & c.isNotNull())
-    return F.when(~lost, F.try_sum(exact))
+    return F.sum(F.when(F.abs(c) < LARGE, c).try_cast(AMOUNT_DECIMAL))
 
 
-def merged_total(c: Column | str) -> Column:
-    """Aggregate: exact sum of decimal totals; null when any of them was null."""
+def large_total(c: Column | str) -> Column:
+    """Aggregate: floating-point sum of the amounts from LARGE on; null when there is none."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.bool_or(c.isNull()), F.try_sum(c))
+    return F.sum(F.when(F.abs(c) >= LARGE, c))
 
 
-def settle(total: Column | str, approximate: Column | str) -> Column:
-    """The exact total rounded to six places, or the floating-point sum when it overflowed."""
-    total = F.col(total) if isinstance(total, str) else total
-    approximate = F.col(approximate) if isinstance(approximate, str) else approximate
-    return F.coalesce(F.round(total, AMOUNT_SCALE).cast("double"), approximate)
+def settle(total: Column | str, large: Column | str) -> Column:
+    """The amount as a double: the decimal total rounded to six places plus the large amounts, if any."""
+    total = F.round(F.col(total) if isinstance(total, str) else total, AMOUNT_SCALE).cast("double")
+    large = F.col(large) if isinstance(large, str) else large
+    return F.coalesce(total + large, total, large)
 
 
 def exact_sum(c: Column | str) -> Column:
     """Aggregate: exact decimal sum of a double column, rounded to six places."""
-    c = F.col(c) if isinstance(c, str) else c
-    return settle(exact_total(c), F.sum(c))
+    return settle(exact_total(c), large_total(c))
 
 
 def first_item(*columns: str, order: tuple[str, ...] = ORDER) -> Column:
@@ -102,7 +100,7 @@ def invoice_rollup(items: DataFrame, order: tuple[str, ...] = ORDER) -> DataFram
 
     Columns: the key; ``items``; ``t1_items`` .. ``t4_items``; ``lo_state`` and
     ``hi_state``, the smallest and largest item state; ``amount_total``, the
-    exact decimal sum, and ``amount_float``, its floating-point fallback;
+    exact decimal sum, and ``amount_large``, the sum of very large amounts;
     ``first``, a struct of the first item's values.
     ``items`` must carry ``item_state``.
     """
@@ -114,7 +112,7 @@ def invoice_rollup(items: DataFrame, order: tuple[str, ...] = ORDER) -> DataFram
         F.min(code).alias("_lo"),
         F.max(code).alias("_hi"),
         exact_total("vr_glosa").alias("amount_total"),
-        F.sum("vr_glosa").alias("amount_float"),
+        large_total("vr_glosa").alias("amount_large"),
         first_item(*FIRST_VALUE_COLUMNS, order=order).alias("first"))
         .withColumn("lo_state", _state_text(F.col("_lo")))
         .withColumn("hi_state", _state_text(F.col("_hi")))
@@ -209,7 +207,7 @@ def invoice_summaries(rollup: DataFrame, null_safe: bool = False) -> DataFrame:
             .select(
                 "category", *KEY,
                 *[F.col(f"first.{c}").alias(c) for c in FIRST_VALUE_COLUMNS],
-                settle("amount_total", "amount_float").alias("vr_glosa"),
+                settle("amount_total", "amount_large").alias("vr_glosa"),
                 F.col("items").alias("total_items_factura"),
                 F.col("t1_items").alias("con_cc_y_con_fr"),
                 F.col("t2_items").alias("con_cc_y_sin_fr"),

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glosaflow.operators import audit, cleaning, report
+from glosaflow.plans.workbooks import ALL_SOURCES_ORDER, all_sources
 from glosaflow.sources import workbook
 from glosaflow.spec import ORDER
 
@@ -101,3 +102,19 @@ def run_filing_report_from_workbooks(files: DataFrame, out: str, inventory_out:
     workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)
     items = cleaning.clean_text_rows(workbook.workbook_rows(files))
     return run_filing_report(items, out, null_safe)
+
+
+def run_filing_report_all_sources(rows: DataFrame, typed: DataFrame, files: DataFrame, clean_out: str, out: str,
+                                  inventory_out: str, null_safe: bool = False) -> dict:
+    """All three deliveries to one clean item table and one written report, with every workbook's status.
+
+    ``rows`` and ``typed`` are raw rows with text and numeric cells, ``files``
+    delivered workbooks. The report reads the clean table as written, so
+    its many passes decode no workbook again.
+    """
+    workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)
+    items = all_sources(cleaning.clean_text_rows(rows), cleaning.clean_typed_rows(typed),
+                        cleaning.clean_text_rows(workbook.workbook_rows(files)))
+    (items.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source").parquet(clean_out))
+    written = items.sparkSession.read.schema(items.schema).parquet(clean_out)
+    return run_filing_report(written, out, null_safe, order=ALL_SOURCES_ORDER)

@@ -49,7 +49,7 @@ def invoice_state(raw_stream: DataFrame) -> DataFrame:
     """Running per-invoice totals of a raw row stream.
 
     Columns: the key, ``items``, ``t1_items`` .. ``t4_items``, the exact
-    decimal ``amount_total`` with its floating-point fallback ``amount_float``,
+    decimal ``amount_total`` beside the sum of very large amounts ``amount_large``,
     and ``files``, the set of export files seen.
     """
     items = inv.with_item_state(cleaning.clean_text_rows(raw_stream))
@@ -58,7 +58,7 @@ def invoice_state(raw_stream: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("items"),
         *[F.count_if(state == s).alias(f"{s.lower()}_items") for s in STATES],
         inv.exact_total("vr_glosa").alias("amount_total"),
-        F.sum("vr_glosa").alias("amount_float"),
+        inv.large_total("vr_glosa").alias("amount_large"),
         F.collect_set("_file").alias("files"))
 
 
@@ -177,7 +177,7 @@ def _publish_totals(path: str):
     def publish(updates: DataFrame, batch_id: int) -> None:
         rows = updates.select(
             *KEY, *_COUNTS,
-            inv.settle("amount_total", "amount_float").alias("amount"),
+            inv.settle("amount_total", "amount_large").alias("amount"),
             F.size("files").cast("long").alias("files"))
         store.write_batch(rows, path, batch_id)
     return publish

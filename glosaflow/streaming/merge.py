@@ -62,7 +62,7 @@ def read_totals(spark: SparkSession, store: str) -> DataFrame | None:
 
 def _batch_totals(items: DataFrame) -> DataFrame:
     rollup = inv.invoice_rollup(inv.with_item_state(items))
-    return rollup.select(*KEY, *_TOTALS, "amount_total", "amount_float", "first")
+    return rollup.select(*KEY, *_TOTALS, "amount_total", "amount_large", "first")
 
 
 def merge_batch(spark: SparkSession, store: str, raw_batch: DataFrame) -> int:
@@ -85,8 +85,8 @@ def merge_batch(spark: SparkSession, store: str, raw_batch: DataFrame) -> int:
         if previous is not None:
             totals = (previous.unionByName(totals).groupBy(*KEY)
                       .agg(*[F.sum(c).alias(c) for c in _TOTALS],
-                           inv.merged_total("amount_total").alias("amount_total"),
-                           F.sum("amount_float").alias("amount_float"),
+                           F.sum("amount_total").alias("amount_total"),
+                           F.sum("amount_large").alias("amount_large"),
                            F.min("first").alias("first")))
         new_version = version + 1
         totals.write.mode("overwrite").parquet(_totals_path(store, new_version))
@@ -105,7 +105,7 @@ def summaries(spark: SparkSession, store: str) -> DataFrame:
     return (totals.withColumn("category", F.explode(categories_from_counts()))
             .select("category", *KEY,
                     *[F.col(f"first.{c}").alias(c) for c in inv.FIRST_VALUE_COLUMNS],
-                    inv.settle("amount_total", "amount_float").alias("vr_glosa"),
+                    inv.settle("amount_total", "amount_large").alias("vr_glosa"),
                     F.col("items").alias("total_items_factura"),
                     F.col("t1_items").alias("con_cc_y_con_fr"),
                     F.col("t2_items").alias("con_cc_y_sin_fr"),

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
 
 from glosaflow.functions import parsing, typed
 from glosaflow.operators import audit, cleaning, report
+from glosaflow.operators import invoices as inv
 from glosaflow.spec import BLANK_DATE_TEXT, RAW_TEXT_SCHEMA
 
 
@@ -158,7 +160,7 @@ def test_edge_table_accounts_shown_empty_when_zero(edge_items):
     assert shown == {1004: None, 1003: None}
 
 
-def test_amounts_too_large_for_decimals_fall_back_instead_of_failing(spark):
+def test_very_large_amounts_are_summed_too(spark):
     # Made-up rows: one amount far beyond any real objection.
     rows = [("FE", "2001", "601", "Norte", "1e40", "AI", "7", None),
             ("FE", "2001", "601", "Norte", "5", "AI", "7", None),
@@ -170,3 +172,9 @@ def test_amounts_too_large_for_decimals_fall_back_instead_of_failing(spark):
     got = {r["fc_docn"]: r["vr_glosa"] for r in report.summary_detail(items)
            .where("tipo_de_fila = 'Resumen Factura'").collect()}
     assert got == {2001: pytest.approx(1e40), 2002: 1500.25}
+
+
+def test_very_large_amounts_do_not_swallow_others_in_any_order(spark):
+    for order in permutations([1e30, 5.0, -1e30]):
+        amounts = spark.createDataFrame([(x,) for x in order], "x double").repartition(1)
+        assert amounts.agg(inv.exact_sum("x")).first()[0] == 5.0

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import os
+import zipfile
 from datetime import datetime
 
 from conftest import assert_same_rows, data_dir, spark_rows
 from glosaflow.operators import cleaning, report
-from glosaflow.plans import workbooks
+from glosaflow.plans import workbooks, writer
 from glosaflow.sources import tables, workbook
-from glosaflow.spec import RAW_COLUMNS, RAW_TEXT_SCHEMA
+from glosaflow.spec import RAW_COLUMNS, RAW_TEXT_SCHEMA, RAW_TYPED_SCHEMA
 from workbook_files import build_xlsx
 
 # Made-up rows for generated workbooks: text cells, then numeric cells.
@@ -125,8 +127,6 @@ def test_all_sources_keep_each_source_rule(spark):
 
 
 def test_failures_name_the_part_that_failed(spark, scratch_dir):
-    import io
-    import zipfile
     _write_files(scratch_dir)
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
@@ -142,7 +142,6 @@ def test_failures_name_the_part_that_failed(spark, scratch_dir):
 
 
 def test_report_job_from_workbooks_lists_bad_files(spark, scratch_dir):
-    from glosaflow.plans import writer
     folder = os.path.join(scratch_dir, "in")
     os.makedirs(folder)
     _write_files(folder)
@@ -153,3 +152,42 @@ def test_report_job_from_workbooks_lists_bad_files(spark, scratch_dir):
                 for r in spark.read.parquet(listed).collect()}
     assert statuses["c.xlsx"] == "unreadable" and statuses["d.xlsx"] == "no_data_sheet"
     assert spark.read.parquet(out).count() > 0
+
+
+def test_damaged_sheets_and_rows_of_empty_cells(spark):
+    # Made up: a data sheet cut short, and one whose second row has a formatted cell without a value.
+    good = build_xlsx(TEXT_ROWS[:1], list(RAW_COLUMNS))
+    header_end = "</row></sheetData>"
+
+    def changed(change) -> bytes:
+        out = io.BytesIO()
+        with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(out, "w") as new:
+            for name in old.namelist():
+                text = old.read(name).decode()
+                new.writestr(name, change(text) if name.endswith("sheet1.xml") else text)
+        return out.getvalue()
+
+    contents = {"cut.xlsx": changed(lambda text: text[:-40]),
+                "empty.xlsx": changed(lambda text: text.replace(header_end, '</row><row r="3"><c r="A3" s="1"/></row></sheetData>'))}
+    files = spark.createDataFrame([(p, len(c), bytearray(c)) for p, c in contents.items()], "path string, length long, content binary")
+    listed = {r.path: (r.status, r.data_rows, r.date1904) for r in workbook.workbook_inventory(files).collect()}
+    assert listed == {"cut.xlsx": ("ok", 0, False), "empty.xlsx": ("ok", 2, False)}
+    assert [(r.path, r.reason) for r in workbook.workbook_failures(files).collect()] == [("cut.xlsx", "bad_data_sheet")]
+    last = workbook.workbook_rows(files).where("_row = 3").first()
+    assert last.asDict() == {"_file": "empty.xlsx", "_row": 3} | dict.fromkeys(RAW_COLUMNS)
+
+
+def test_one_invoice_over_all_sources(spark, scratch_dir):
+    # Made up: invoice (FE, 1001, 501) has an item in each delivery.
+    day = datetime(2024, 1, 15)
+    rows = spark.createDataFrame([("z.xlsx", 9, day, "FE", "1001", "501", "First", "1", "AI", None, "0", None)], RAW_TEXT_SCHEMA)
+    typed = spark.createDataFrame([("a.xlsx", 2, day.date(), "FE", 1001.0, 501.0, "Second", 2.0, "AI", None, 0.0, None)], RAW_TYPED_SCHEMA)
+    content = build_xlsx(TEXT_ROWS[:1], list(RAW_COLUMNS))
+    files = spark.createDataFrame([("a.xlsx", len(content), bytearray(content)), ("bad.xlsx", 3, bytearray(b"bad"))],
+                                  "path string, length long, content binary")
+    clean, out, listed = (os.path.join(scratch_dir, name) for name in ("clean", "report", "inventory"))
+    writer.run_filing_report_all_sources(rows, typed, files, clean, out, listed)
+    report_rows = spark.read.parquet(out).orderBy("position").collect()
+    assert [(r["Entidad"], r["Valor Glosa"]) for r in report_rows] == [
+        ("First", 1503.5), ("First", 1.0), ("Second", 2.0), (" Norte ", 1500.5)]
+    assert {r.path: r.status for r in spark.read.parquet(listed).collect()} == {"a.xlsx": "ok", "bad.xlsx": "unreadable"}
