@@ -27,16 +27,29 @@ def content_columns(raw: DataFrame) -> list[str]:
     return [c for c in raw.columns if c not in ORDER]
 
 
+def content_digest(raw: DataFrame) -> Column:
+    """SHA-256 of a row's content, the same for copies only.
+
+    Every value stands behind its length and a null is a mark of its own, so
+    different rows never spell the same text. Copies are found by digest, which
+    spares shuffling whole rows with their remarks.
+    """
+    def spelled(column: str) -> Column:
+        text = F.col(column).cast("string")
+        return F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-"))
+
+    return F.unhex(F.sha2(F.concat(*map(spelled, content_columns(raw))), 256))
+
+
 def duplicate_item_rows(raw: DataFrame) -> DataFrame:
     """Sets of two or more raw rows with identical content, nulls equal.
 
     One row per set: its first (_file, _row), its size and how many files it
     spans.
     """
-    content = content_columns(raw)
-    per_file = (raw.groupBy(*content, "_file")
+    per_file = (raw.groupBy(content_digest(raw).alias("content"), "_file")
                 .agg(F.count(F.lit(1)).alias("n"), F.min("_row").alias("min_row")))
-    return (per_file.groupBy(*content)
+    return (per_file.groupBy("content")
             .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"),
                  F.min(F.struct("_file", "min_row")).alias("first"))
             .where(F.col("copies") >= 2)
@@ -52,14 +65,13 @@ def file_quality_summary(raw: DataFrame) -> DataFrame:
     (_file, _row). Each content group has exactly one first row, so the
     repeats of a file are its rows minus the groups that start in it.
     """
-    content = content_columns(raw)
     per_file = raw.groupBy("_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(valid_status()).alias("kept"),
         F.count_if(~valid_status()).alias("rejected"),
         F.min(F.col("gl_fecha").cast("date")).alias("first_objection"),
         F.max(F.col("gl_fecha").cast("date")).alias("last_objection"))
-    firsts = (raw.groupBy(*content).agg(F.min(F.struct(*ORDER)).alias("first"))
+    firsts = (raw.groupBy(content_digest(raw).alias("content")).agg(F.min(F.struct(*ORDER)).alias("first"))
               .groupBy(F.col("first._file").alias("_file"))
               .agg(F.count(F.lit(1)).alias("firsts")))
     losses = (text_value_losses(raw).groupBy("_file")

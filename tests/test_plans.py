@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from conftest import data_dir
-from glosaflow.plans import analytics, filing
+from glosaflow.plans import analytics, filing, quality
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "PythonMapInArrow")
@@ -36,3 +36,9 @@ def test_report_has_no_python_and_no_cross_join(spark):
 def test_top_k_limits_each_partition_before_the_exchange(spark):
     plan = _plan(analytics.top_invoices_by_amount(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_copies_are_found_without_shuffling_whole_rows(spark):
+    plan = _plan(quality.duplicate_item_rows(spark, data_dir("sf0.01")))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and all("content" in line and "observacion" not in line for line in exchanges)
