@@ -203,3 +203,46 @@ def audit_sample(summaries: DataFrame, fraction: float = 0.01, seed: int = 0) ->
     nulls = [F.col(k).isNull() for k in KEY]  # a hash skips nulls, wherever they stand
     draw = F.xxhash64(F.lit(seed), "category", *KEY, *nulls).bitwiseAND(F.lit((1 << bits) - 1))
     return summaries.where(draw.cast("double") < F.lit(fraction * float(1 << bits)))
+
+
+def month_end_open_balance(items: DataFrame, first_month: str = "2023-01", last_month: str = "2025-06") -> DataFrame:
+    """Per payer and month end: items and amount still unfiled, opened and filed in the month.
+
+    Items without an objection date, or filed before it, are left out. Items are
+    summed per payer and month first, so the running balance of a payer spans
+    one row per month, however many items it has.
+    """
+    first, last = (F.to_date(F.lit(month + "-01")) for month in (first_month, last_month))
+    dated = items.where("gl_fecha is not null and (fecha_rep is null or fecha_rep >= gl_fecha)")
+
+    def event(day: str, opened: int) -> Column:
+        return F.struct(F.trunc(day, "month").alias("month"), F.lit(opened == 1).alias("opened"),
+                        (F.col("vr_glosa") * opened).alias("change"))
+
+    events = (dated.select(F.col("nom_terce").alias("payer"), "vr_glosa",
+                           F.explode(F.array(event("gl_fecha", 1), event("fecha_rep", -1))).alias("e"))
+              .select("payer", "vr_glosa", "e.*").where(F.col("month") <= last)
+              .withColumn("month", F.greatest("month", F.add_months(first, -1))))
+    amounts = {"opened": F.when(F.col("opened"), F.col("vr_glosa")), "filed": F.when(~F.col("opened"), F.col("vr_glosa")),
+               "open": F.col("change")}
+    monthly = events.groupBy("payer", "month").agg(
+        F.count_if("opened").alias("opened_items"), F.count_if(~F.col("opened")).alias("filed_items"),
+        *[total(amount).alias(f"{name}_{part}") for name, amount in amounts.items()
+          for part, total in (("total", inv.exact_total), ("large", inv.large_total))])
+    every_month = monthly.select("payer").distinct().select(
+        F.col("payer").alias("_payer"),
+        F.explode(F.sequence(F.add_months(first, -1), last, F.expr("interval 1 month"))).alias("_month"))
+    so_far = Window.partitionBy("payer").orderBy("month")
+    zero = F.lit(0).cast("long")
+    balance = (every_month.join(monthly, F.expr("_payer <=> payer and _month = month"), "left")
+               .drop("payer", "month").withColumnsRenamed({"_payer": "payer", "_month": "month"})
+               .withColumns({c: F.coalesce(c, zero) for c in ("opened_items", "filed_items")})
+               .withColumn("open_items", F.sum(F.col("opened_items") - F.col("filed_items")).over(so_far))
+               .withColumns({c: F.sum(c).over(so_far) for c in ("open_total", "open_large")}))
+
+    def amount(name: str) -> Column:
+        return F.coalesce(inv.settle(f"{name}_total", f"{name}_large"), F.lit(0.0)).alias(f"{name}_amount")
+
+    return (balance.where((F.col("month") >= first) & (F.greatest("open_items", "opened_items", "filed_items") > 0))
+            .select("payer", F.last_day("month").alias("month_end"), "open_items", amount("open"),
+                    "opened_items", amount("opened"), "filed_items", amount("filed")))

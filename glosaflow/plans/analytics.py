@@ -280,3 +280,28 @@ def approx_top_payers(spark: SparkSession, folder: str) -> DataFrame:
 def linked_invoice_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices grouped by chains of shared collection accounts."""
     return linking.linked_invoice_groups(clean_rows(spark, folder))
+
+
+def month_end_open_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payer and month end, what is still unfiled, to follow the backlog."""
+    return analytics.month_end_open_balance(clean_rows(spark, folder))
+
+
+MONTH_END_OPEN_BALANCE_SQL = f"""
+WITH {sql.CLEAN_CTE},
+dated AS (SELECT *, CAST(vr_glosa AS DECIMAL(38,10)) AS v FROM clean
+          WHERE gl_fecha IS NOT NULL AND (fecha_rep IS NULL OR fecha_rep >= gl_fecha)),
+months AS (SELECT last_day(CAST(m AS DATE)) AS month_end
+           FROM generate_series(DATE '2023-01-01', DATE '2025-06-01', INTERVAL 1 MONTH) AS s(m)),
+counted AS (SELECT nom_terce AS payer, month_end,
+    count(*) FILTER (WHERE gl_fecha <= month_end AND (fecha_rep IS NULL OR fecha_rep > month_end)) AS open_items,
+    sum(v) FILTER (WHERE gl_fecha <= month_end AND (fecha_rep IS NULL OR fecha_rep > month_end)) AS open_sum,
+    count(*) FILTER (WHERE last_day(gl_fecha) = month_end) AS opened_items,
+    sum(v) FILTER (WHERE last_day(gl_fecha) = month_end) AS opened_sum,
+    count(*) FILTER (WHERE last_day(fecha_rep) = month_end) AS filed_items,
+    sum(v) FILTER (WHERE last_day(fecha_rep) = month_end) AS filed_sum
+  FROM dated CROSS JOIN months GROUP BY 1, 2)
+SELECT payer, month_end, open_items, CAST(round(coalesce(open_sum, 0), 6) AS DOUBLE) AS open_amount,
+       opened_items, CAST(round(coalesce(opened_sum, 0), 6) AS DOUBLE) AS opened_amount,
+       filed_items, CAST(round(coalesce(filed_sum, 0), 6) AS DOUBLE) AS filed_amount
+FROM counted WHERE open_items > 0 OR opened_items > 0 OR filed_items > 0"""

@@ -25,6 +25,7 @@ CASES = [
     (analytics.patient_invoice_counts, analytics.PATIENT_INVOICE_COUNTS_SQL),
     (analytics.monthly_filing_activity, analytics.MONTHLY_FILING_ACTIVITY_SQL),
     (analytics.mixed_invoice_patterns, analytics.MIXED_INVOICE_PATTERNS_SQL),
+    (analytics.month_end_open_balance, analytics.MONTH_END_OPEN_BALANCE_SQL),
 ]
 
 

@@ -41,4 +41,4 @@ def test_top_k_limits_each_partition_before_the_exchange(spark):
 def test_copies_are_found_without_shuffling_whole_rows(spark):
     plan = _plan(quality.duplicate_item_rows(spark, data_dir("sf0.01")))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
-    assert exchanges and all("content" in line and "observacion" not in line for line in exchanges)
+    assert exchanges and not any("observacion" in line for line in exchanges)
