@@ -246,3 +246,21 @@ def month_end_open_balance(items: DataFrame, first_month: str = "2023-01", last_
     return (balance.where((F.col("month") >= first) & (F.greatest("open_items", "opened_items", "filed_items") > 0))
             .select("payer", F.last_day("month").alias("month_end"), "open_items", amount("open"),
                     "opened_items", amount("opened"), "filed_items", amount("filed")))
+
+
+def filing_time_curve(items: DataFrame, as_of: str = "2025-06-30") -> DataFrame:
+    """Per payer, the share of items still unfiled after each number of days (Kaplan-Meier).
+
+    Items not filed by ``as_of`` count as at risk until then. Items are counted
+    per payer and day first, so a payer's curve spans one row per day.
+    """
+    end = F.to_date(F.lit(as_of))
+    filed = F.coalesce(F.col("fecha_rep") <= end, F.lit(False))
+    days = F.greatest(F.date_diff(F.when(filed, F.col("fecha_rep")).otherwise(end), "gl_fecha"), F.lit(0))
+    daily = (items.where(F.col("gl_fecha") <= end).groupBy(F.col("nom_terce").alias("payer"), days.alias("days"))
+             .agg(F.count(F.lit(1)).alias("items"), F.count_if(filed).alias("filed")))
+    from_here = Window.partitionBy("payer").orderBy("days").rowsBetween(0, Window.unboundedFollowing)
+    so_far = Window.partitionBy("payer").orderBy("days")
+    return (daily.withColumn("at_risk", F.sum("items").over(from_here)).where("filed > 0")
+            .select("payer", "days", "at_risk", "filed",
+                    F.product(1 - F.col("filed") / F.col("at_risk")).over(so_far).alias("unfiled_share")))

@@ -305,3 +305,21 @@ SELECT payer, month_end, open_items, CAST(round(coalesce(open_sum, 0), 6) AS DOU
        opened_items, CAST(round(coalesce(opened_sum, 0), 6) AS DOUBLE) AS opened_amount,
        filed_items, CAST(round(coalesce(filed_sum, 0), 6) AS DOUBLE) AS filed_amount
 FROM counted WHERE open_items > 0 OR opened_items > 0 OR filed_items > 0"""
+
+
+def filing_time_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per payer, how the share of unfiled items falls with the days since the objection."""
+    return analytics.filing_time_curve(clean_rows(spark, folder))
+
+
+FILING_TIME_CURVE_SQL = f"""
+WITH {sql.CLEAN_CTE},
+timed AS (SELECT nom_terce AS payer, coalesce(fecha_rep <= DATE '2025-06-30', false) AS is_filed,
+                 greatest(CASE WHEN fecha_rep <= DATE '2025-06-30' THEN fecha_rep ELSE DATE '2025-06-30' END - gl_fecha, 0) AS days
+          FROM clean WHERE gl_fecha <= DATE '2025-06-30'),
+steps AS (SELECT payer, days, count(*) AS filed FROM timed WHERE is_filed GROUP BY ALL),
+risk AS (SELECT s.payer, s.days, s.filed, count(*) AS at_risk
+         FROM steps s JOIN timed t ON s.payer IS NOT DISTINCT FROM t.payer AND t.days >= s.days GROUP BY ALL)
+SELECT payer, days, at_risk, filed,
+       product(1 - filed / at_risk) OVER (PARTITION BY payer ORDER BY days) AS unfiled_share
+FROM risk"""

@@ -104,3 +104,12 @@ def test_audit_sample_is_reproducible_and_sized(spark):
     assert abs(len(rows_a) - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9)
     other = spark_rows(analytics.audit_sample_invoices(spark, folder, 0.1, 8))
     assert other != rows_a
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_filing_time_curve_matches_reference_sql(spark, scale):
+    """Products of many factors may differ in their last bits, so shares are compared with a tolerance."""
+    got = {r[:2]: r[2:] for r in map(tuple, analytics.filing_time_curve(spark, data_dir(scale)).collect())}
+    want = {r[:2]: r[2:] for r in duck(scale).execute(analytics.FILING_TIME_CURVE_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], rel=1e-9, abs=1e-12) for k in want)
