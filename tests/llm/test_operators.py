@@ -146,6 +146,44 @@ def test_word_scores_are_exact_and_tree_helps_on_unseen_text(spark, documents, n
     assert scoring.scored(no_documents, fold).count() == 0
 
 
+def test_tree_scores_match_plain_counts(spark, documents):
+    fold = F.col("doc_id") % 5 == 0
+    lines = {i: b" ".join(t.encode().lower().split()) + b"\n" for i, t in texts_of(documents).items()}
+    seen = [Counter() for _ in range(scoring.DEPTH + 1)]
+    for i, line in lines.items():
+        padded = b"\n" * scoring.DEPTH + line
+        for at in range(scoring.DEPTH, len(padded)) if i % 5 else ():
+            for depth, counts in enumerate(seen):
+                counts[padded[at - depth:at], padded[at]] += 1
+    totals, evidence = Counter(), Counter()
+    for counts in seen:
+        for (context, _), n in counts.items():
+            totals[context] += n
+    for depth, counts in enumerate(seen[1:]):
+        for (context, symbol), n in counts.items():
+            evidence[context] += n * math.log(n / totals[context] / seen[depth][context[1:], symbol] * totals[context[1:]])
+    got = {r.doc_id: r.score for r in scoring.scored(documents, fold).collect()}
+    for i in (0, 1, 3, 5, 6, 10, 15, 21, 50):
+        padded, score = b"\n" * scoring.DEPTH + lines[i], 0
+        for at in range(scoring.DEPTH, len(padded)):
+            chance = 1 / 256
+            for depth, counts in enumerate(seen):
+                context = padded[at - depth:at]
+                if totals[context] and (not depth or evidence[context] >= scoring.EVIDENCE):
+                    chance = (counts[context, padded[at]] + scoring.PRIOR * chance) / (totals[context] + scoring.PRIOR)
+            score += math.log10(chance)
+        assert math.isclose(got[i], score, rel_tol=1e-5)
+
+
+def test_tree_keeps_rare_contexts_beside_many_copies(spark):
+    # Made up: a phrase in 20 texts, alone and beside a long text with many copies.
+    phrase, long = "qzjx vkwq jzxv", "the other one and then another " * 3000
+    few = [(i, f"{phrase} {i}") for i in range(21)]
+    scores = [scoring.scored(spark.createDataFrame(few + [(100 + i, long) for i in range(copies)], "doc_id long, text string"),
+                             F.col("doc_id") == 0).where("doc_id = 0").first().score for copies in (1, 40)]
+    assert scores[1] > scores[0] - 3
+
+
 def test_mix_meets_targets_and_repeats_at_most_three_times(spark, documents, no_documents):
     rows = mixing.mixed_sizes(documents).toPandas()
     texts = texts_of(documents)
