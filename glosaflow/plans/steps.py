@@ -51,8 +51,7 @@ def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
 def report_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The filing report written per category and read back from its outputs."""
     out = run_folder(spark, "report_sink")
-    writer.run_filing_report(clean_rows(spark, folder), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(writer.run_filing_report(clean_rows(spark, folder), out)["folder"])
 
 
 def status_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,10 +2,11 @@
 
 The whole job runs as: refuse an empty clean table before anything is
 written, reconcile the category counts (a mismatch only warns), build the
-report, and write it partitioned by category with display column names.
-Rows are range partitioned and sorted by (category, position) before the
-write, so every category's part files hold its rows in report order, file
-by file. An empty category yields no partition, hence no output.
+report, write it aside partitioned by category with display column names, and
+publish it (see :mod:`glosaflow.plans.published`), so a run that fails leaves the
+earlier report readable. The positioned report lies in range partitions already;
+they are written as they are, so every category's part files hold its rows in
+report order, file by file. An empty category yields no partition, hence no output.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from glosaflow.operators import audit, cleaning, report
+from glosaflow.plans.published import publish
 from glosaflow.plans.workbooks import ALL_SOURCES_ORDER, all_sources
 from glosaflow.sources import workbook
 from glosaflow.spec import ORDER
@@ -29,43 +31,38 @@ def ensure_items(items: DataFrame) -> None:
         raise NoCleanItems("no objection row survived cleaning; nothing was written")
 
 
-def _sorted_for_write(df: DataFrame, group: str) -> DataFrame:
-    return (df.repartitionByRange(group, "position")
-            .sortWithinPartitions(group, "position"))
-
-
 def write_report(positioned: DataFrame, out: str, fmt: str = "parquet") -> None:
-    """Write a positioned report, partitioned by category, under display names."""
-    renamed = report.export_rename(positioned)
-    (_sorted_for_write(renamed, "category").write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("category").format(fmt).save(out))
+    """Write a positioned report to a new folder, partitioned by category, under display names."""
+    (report.export_rename(positioned).sortWithinPartitions("category", "position")
+     .write.partitionBy("category").format(fmt).save(out))
 
 
 def write_export(text: DataFrame, out: str) -> None:
-    """Write the display-text report as CSV, one folder per sheet, header row first."""
+    """Write the display-text report to a new folder as CSV, one folder per sheet, header row first."""
     names = report.display_names()
     renamed = text.select(
         "sheet", "position",
         *[F.col(c).alias(names.get(c, c)) for c in text.columns if c not in ("sheet", "position")])
-    (_sorted_for_write(renamed, "sheet").drop("position").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("sheet")
+    (renamed.sortWithinPartitions("sheet", "position").drop("position").write.partitionBy("sheet")
      .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(out))
 
 
 def run_filing_report(items: DataFrame, out: str, null_safe: bool = False,
                       order: tuple[str, ...] = ORDER, fmt: str = "parquet") -> dict:
-    """Clean items to the written report; returns the reconciliation figures."""
+    """Clean items to the published report; returns the reconciliation figures and its ``folder``."""
     ensure_items(items)
     figures = audit.warn_on_mismatch(audit.reconcile_counts(items), null_safe)
-    write_report(report.filing_report(items, null_safe, order=order), out, fmt)
-    return figures
+    folder = publish(items.sparkSession, out, lambda path: write_report(
+        report.filing_report(items, null_safe, order=order), path, fmt))
+    return {**figures, "folder": folder}
 
 
-def run_filing_export(items: DataFrame, out: str, null_safe: bool = False) -> None:
-    """Clean items to the display-text report, one CSV folder per sheet."""
+def run_filing_export(items: DataFrame, out: str, null_safe: bool = False) -> str:
+    """Clean items to the published display-text report, one CSV folder per sheet; returns its folder."""
     ensure_items(items)
-    write_export(report.export_text(report.filing_report(items, null_safe)), out)
+    return publish(items.sparkSession, out, lambda path: write_export(
+        report.export_text(report.filing_report(items, null_safe)), path))
 
 
 def run_clean_items(raw: DataFrame, clean_out: str, rejects_out: str,

@@ -11,6 +11,7 @@ from conftest import data_dir
 from glosaflow.functions import typed
 from glosaflow.operators import analytics
 from glosaflow.plans import filing, streams, writer
+from glosaflow.plans.published import current
 from glosaflow.sources import tables
 from glosaflow.spec import RAW_TEXT_SCHEMA
 
@@ -43,7 +44,7 @@ def test_export_keeps_spaces_and_quotes(spark, scratch_dir):
     items = cleaning.clean_text_rows(_raw(spark, ("2024-01.xlsx", " FE", 'The "Good" payer ')))
     writer.run_filing_export(items, f"{scratch_dir}/out")
     back = spark.read.options(header="true", escape='"', ignoreLeadingWhiteSpace="false",
-                              ignoreTrailingWhiteSpace="false").csv(f"{scratch_dir}/out")
+                              ignoreTrailingWhiteSpace="false").csv(current(spark, f"{scratch_dir}/out"))
     values = {v for row in back.collect() for v in row}
     assert 'The "Good" payer ' in values and any(str(v).startswith(" FE") for v in values)
     assert "Tipo de Fila" in back.columns
@@ -62,7 +63,7 @@ def test_report_rerun_replaces_all_and_clean_rerun_replaces_one_month(spark, scr
         writer.run_filing_report(cleaning.clean_text_rows(filed), f"{scratch_dir}/report")
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-    assert [r.category for r in spark.read.parquet(f"{scratch_dir}/report").select("category").distinct().collect()] == ["T2"]
+    assert [r.category for r in spark.read.parquet(current(spark, f"{scratch_dir}/report")).select("category").distinct().collect()] == ["T2"]
 
 
 def test_sample_tells_keys_apart_by_where_the_null_is(spark):

@@ -10,6 +10,7 @@ from datetime import datetime
 from conftest import assert_same_rows, data_dir, spark_rows
 from glosaflow.operators import cleaning, report
 from glosaflow.plans import workbooks, writer
+from glosaflow.plans.published import current
 from glosaflow.sources import tables, workbook
 from glosaflow.spec import RAW_COLUMNS, RAW_TEXT_SCHEMA, RAW_TYPED_SCHEMA
 from workbook_files import build_xlsx
@@ -151,7 +152,7 @@ def test_report_job_from_workbooks_lists_bad_files(spark, scratch_dir):
     statuses = {os.path.basename(r["path"]): r["status"]
                 for r in spark.read.parquet(listed).collect()}
     assert statuses["c.xlsx"] == "unreadable" and statuses["d.xlsx"] == "no_data_sheet"
-    assert spark.read.parquet(out).count() > 0
+    assert spark.read.parquet(current(spark, out)).count() > 0
 
 
 def test_damaged_sheets_and_rows_of_empty_cells(spark):
@@ -187,7 +188,7 @@ def test_one_invoice_over_all_sources(spark, scratch_dir):
                                   "path string, length long, content binary")
     clean, out, listed = (os.path.join(scratch_dir, name) for name in ("clean", "report", "inventory"))
     writer.run_filing_report_all_sources(rows, typed, files, clean, out, listed)
-    report_rows = spark.read.parquet(out).orderBy("position").collect()
+    report_rows = spark.read.parquet(current(spark, out)).orderBy("position").collect()
     assert [(r["Entidad"], r["Valor Glosa"]) for r in report_rows] == [
         ("First", 1503.5), ("First", 1.0), ("Second", 2.0), (" Norte ", 1500.5)]
     assert {r.path: r.status for r in spark.read.parquet(listed).collect()} == {"a.xlsx": "ok", "bad.xlsx": "unreadable"}

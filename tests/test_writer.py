@@ -6,11 +6,13 @@ import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from glosaflow.operators import cleaning, report
 from glosaflow.plans import filing, writer
+from glosaflow.plans.published import current
 from glosaflow.spec import RAW_TEXT_SCHEMA
 
 T0 = datetime(2024, 1, 15, 9, 0, 0)
@@ -33,6 +35,7 @@ def test_only_non_empty_categories_are_written(spark, scratch_dir):
     items = cleaning.clean_text_rows(_raw(spark, PURE_T1))
     figures = writer.run_filing_report(items, out)
     assert figures["ok"]
+    out = current(spark, out)
     assert sorted(d for d in os.listdir(out) if not d.startswith(("_", "."))) == ["category=T1"]
     back = spark.read.parquet(out)
     assert "N° Factura" in back.columns and "No. Paciente (Gl_docn)" in back.columns
@@ -56,16 +59,39 @@ def test_rerun_replaces_output_whole(spark, scratch_dir):
     mixed = [("FV", "1005", "505", None, "10", "AI", "7005", None),
              ("FV", "1005", "505", "Este", "20", "C1", "7005", "2024-04-02 09:00:00")]
     writer.run_filing_report(cleaning.clean_text_rows(_raw(spark, mixed)), out)
-    assert "category=T5" in os.listdir(out)
+    assert "category=T5" in os.listdir(current(spark, out))
     writer.run_filing_report(cleaning.clean_text_rows(_raw(spark, PURE_T1)), out)
-    assert sorted(d for d in os.listdir(out) if d.startswith("category=")) == ["category=T1"]
+    assert sorted(d for d in os.listdir(current(spark, out)) if d.startswith("category=")) == ["category=T1"]
+
+
+def test_a_failed_rerun_leaves_the_earlier_report(spark, scratch_dir, monkeypatch):
+    out = os.path.join(scratch_dir, "report")
+    items = cleaning.clean_text_rows(_raw(spark, PURE_T1))
+    writer.run_filing_report(items, out)
+    before = spark.read.parquet(current(spark, out)).collect()
+
+    def broken(positioned, path, fmt):
+        positioned.select(F.raise_error(F.lit("disk full"))).write.parquet(path)
+
+    monkeypatch.setattr(writer, "write_report", broken)
+    with pytest.raises(PySparkException, match="disk full"):
+        writer.run_filing_report(items, out)
+    assert spark.read.parquet(current(spark, out)).collect() == before
+    with pytest.raises(FileNotFoundError):
+        current(spark, os.path.join(scratch_dir, "nothing"))
 
 
 def test_report_survives_write_and_read(spark, scratch_dir):
     folder = data_dir("sf0.01")
     out = os.path.join(scratch_dir, "report")
     writer.run_filing_report(filing.clean_rows(spark, folder), out)
-    written = spark.read.parquet(out)
+    folder_now = current(spark, out)
+    written = spark.read.parquet(folder_now)
+    for category in ("T1", "T3"):
+        part = os.path.join(folder_now, f"category={category}")
+        files = sorted(name for name in os.listdir(part) if name.startswith("part-"))
+        positions = [r.position for name in files for r in spark.read.parquet(os.path.join(part, name)).select("position").collect()]
+        assert positions == list(range(1, len(positions) + 1))
     expected = filing.filing_report(spark, folder)
     assert written.count() == expected.count()
     names = report.display_names()
@@ -95,6 +121,7 @@ def test_display_formats(spark):
 def test_export_writes_one_csv_folder_per_sheet(spark, scratch_dir):
     out = os.path.join(scratch_dir, "export")
     writer.run_filing_export(cleaning.clean_text_rows(_raw(spark, PURE_T1)), out)
+    out = current(spark, out)
     assert sorted(d for d in os.listdir(out) if d.startswith("sheet=")) == ["sheet=Radicadas"]
     back = spark.read.option("header", "true").csv(os.path.join(out, "sheet=Radicadas"))
     assert back.columns[0] == "Serie" and back.count() == 3
