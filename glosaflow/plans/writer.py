@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from glosaflow.operators import audit, cleaning, report
+from glosaflow.operators import audit, cleaning, corrections, report
+from glosaflow.operators.ordering import materialize
 from glosaflow.plans.published import publish
 from glosaflow.plans.workbooks import ALL_SOURCES_ORDER, all_sources
 from glosaflow.sources import workbook
@@ -84,8 +85,21 @@ def run_clean_items(raw: DataFrame, clean_out: str, rejects_out: str,
 
 def run_workbook_ingest(files: DataFrame, rows_out: str, inventory_out: str) -> None:
     """Decode delivered workbooks into the raw item table and list every file's status."""
-    workbook.workbook_rows(files).write.mode("overwrite").parquet(rows_out)
-    workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)
+    sheets = materialize(workbook.decoded(files))
+    workbook.rows_of(sheets).write.mode("overwrite").parquet(rows_out)
+    workbook.inventory_of(sheets).write.mode("overwrite").parquet(inventory_out)
+
+
+def run_workbook_corrections(delivered: DataFrame, resent: DataFrame, rows_out: str, impact_out: str, unusable_out: str) -> None:
+    """Replace delivered workbooks by their re-sent versions and publish what follows from it.
+
+    That is the corrected raw item table, the invoices that change, and the
+    workbooks without any usable version.
+    """
+    found = corrections.versions(delivered, resent)
+    for rows, out in ((corrections.corrected_rows(found), rows_out), (corrections.correction_impact(found), impact_out),
+                      (corrections.unusable_workbooks(found), unusable_out)):
+        publish(delivered.sparkSession, out, rows.write.parquet)
 
 
 def run_filing_report_from_workbooks(files: DataFrame, out: str, inventory_out: str,
@@ -96,8 +110,9 @@ def run_filing_report_from_workbooks(files: DataFrame, out: str, inventory_out:
     stop the job; the inventory is written first, so it exists even when the
     job then fails because no clean item remains.
     """
-    workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)
-    items = cleaning.clean_text_rows(workbook.workbook_rows(files))
+    sheets = materialize(workbook.decoded(files))
+    workbook.inventory_of(sheets).write.mode("overwrite").parquet(inventory_out)
+    items = cleaning.clean_text_rows(workbook.rows_of(sheets))
     return run_filing_report(items, out, null_safe)
 
 
@@ -109,9 +124,10 @@ def run_filing_report_all_sources(rows: DataFrame, typed: DataFrame, files: Data
     delivered workbooks. The report reads the clean table as written, so
     its many passes decode no workbook again.
     """
-    workbook.workbook_inventory(files).write.mode("overwrite").parquet(inventory_out)
+    sheets = materialize(workbook.decoded(files))
+    workbook.inventory_of(sheets).write.mode("overwrite").parquet(inventory_out)
     items = all_sources(cleaning.clean_text_rows(rows), cleaning.clean_typed_rows(typed),
-                        cleaning.clean_text_rows(workbook.workbook_rows(files)))
+                        cleaning.clean_text_rows(workbook.rows_of(sheets)))
     (items.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("source").parquet(clean_out))
     written = items.sparkSession.read.schema(items.schema).parquet(clean_out)
     return run_filing_report(written, out, null_safe, order=ALL_SOURCES_ORDER)

@@ -20,6 +20,7 @@ from glosaflow.spec import (
 TEXT_ROWS = "glosa_rows"
 TYPED_ROWS = "glosa_rows_typed"
 WORKBOOKS = "glosa_workbooks"
+WORKBOOKS_RESENT = "glosa_workbooks_resent"
 DELIVERIES = "glosa_deliveries"
 
 _DATE_LIKE = (T.TimestampNTZType(), T.TimestampType(), T.DateType())
@@ -51,10 +52,10 @@ def read_typed_rows(spark: SparkSession, folder: str) -> DataFrame:
     return df
 
 
-def read_workbook_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_workbook_files(spark: SparkSession, folder: str, name: str = WORKBOOKS) -> DataFrame:
     """A binary-file listing of delivered workbooks, as a table."""
-    df = read_table(spark, folder, WORKBOOKS)
-    check_schema(df, WORKBOOK_FILES_SCHEMA, WORKBOOKS,
+    df = read_table(spark, folder, name)
+    check_schema(df, WORKBOOK_FILES_SCHEMA, name,
                  accept={"modificationTime": (T.TimestampNTZType(),)})
     return df
 

@@ -31,12 +31,12 @@ def read_listing_stream(spark: SparkSession, folder: str, pattern: str) -> DataF
 
 def _publish(out: str):
     def publish(files: DataFrame, batch_id: int) -> None:
-        files = files.persist()
+        sheets = workbook.decoded(files).persist()
         try:
-            store.write_batch(workbook.workbook_rows(files), f"{out}/rows", batch_id)
-            store.write_batch(workbook.workbook_inventory(files), f"{out}/inventory", batch_id)
+            store.write_batch(workbook.rows_of(sheets), f"{out}/rows", batch_id)
+            store.write_batch(workbook.inventory_of(sheets), f"{out}/inventory", batch_id)
         finally:
-            files.unpersist()
+            sheets.unpersist()
     return publish
 
 

@@ -178,6 +178,29 @@ def test_damaged_sheets_and_rows_of_empty_cells(spark):
     assert last.asDict() == {"_file": "empty.xlsx", "_row": 3} | dict.fromkeys(RAW_COLUMNS)
 
 
+def test_odd_cells_keep_their_rows(spark):
+    # Made up: cells of every kind, some of which can't be read as what they claim to be.
+    cells = {"vr_glosa": '<c r="{}"><v>abc</v></c>', "fc_docn": '<c r="{}" t="s"><v>999</v></c>', "fecha_rep": '<c r="{}" t="d"><v>2024-03-05T10:11:12</v></c>',
+             "gl_fecha": '<c r="{}" t="d"><v>2024-01-15T09:00:00Z</v></c>', "gr_docn": '<c r="{}" t="b"><v>1</v></c>',
+             "gl_docn": '<c r="{}"><v>1E+22</v></c>', "nom_terce": '<c r="{}"><v>1.5E-7</v></c>', "estatus1": '<c r="{}" t="e"><v>#N/A</v></c>',
+             "fecha_gl": '<c r="{}"><v>99999999</v></c>', "fc_serie": '<c r="{}" s="77"><v>0.10000000000000001</v></c>'}
+    columns = list(RAW_COLUMNS)
+    row = "".join(cells[name].format(f"{chr(65 + i)}3") for i, name in enumerate(columns))
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(build_xlsx(TEXT_ROWS[:1], columns))) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            new.writestr(name, text.replace("</sheetData>", f'<row r="3">{row}</row></sheetData>') if name.endswith("sheet1.xml") else text)
+    files = spark.createDataFrame([("odd.xlsx", bytearray(out.getvalue()))], "path string, content binary")
+    first, second = workbook.workbook_rows(files).orderBy("_row").collect()
+    assert first.fc_docn == "1.001"
+    assert second.asDict() == {
+        "_file": "odd.xlsx", "_row": 3, "vr_glosa": "abc", "fc_docn": None, "fecha_rep": "2024-03-05 10:11:12",
+        "gl_fecha": datetime(2024, 1, 15, 9), "gr_docn": "TRUE", "gl_docn": "1" + "0" * 22, "nom_terce": "0.00000015",
+        "estatus1": "#N/A", "fecha_gl": None, "fc_serie": "0.1"}
+    assert workbook.workbook_inventory(files).first().data_rows == 2
+
+
 def test_one_invoice_over_all_sources(spark, scratch_dir):
     # Made up: invoice (FE, 1001, 501) has an item in each delivery.
     day = datetime(2024, 1, 15)
