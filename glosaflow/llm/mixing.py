@@ -1,12 +1,12 @@
 """Mix sources to target weights by a low-discrepancy schedule of equal-token blocks.
 
 Every source's documents are shuffled by a hash and laid end to end as one
-line of words, which repeats. The mix is cut into slots of equal length. Slot j
-of all slots, in the order of cumulative targets, gets the point
-``frac(j * golden ratio)`` as its place in the mix: any stretch of the mix then
-holds every source close to its share. The slots of a source, ranked by
-place, take the blocks of its line one after the other, so a source whose
-target exceeds its size starts again from its first document.
+line of words, which repeats. The mix is a row of slots. Slot j has the point
+``frac(j * golden ratio)``, and belongs to the source in whose stretch of the
+cumulative targets that point falls: any stretch of the mix then holds every source
+close to its share. A source's target is cut into as many equal blocks as it has
+slots, and its slots take them in turn, so a source whose target exceeds its
+size starts again from its first document.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from glosaflow.llm.stored import stored
 
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
-#: Slots of the whole mix, but for one more per source. More slots follow targets and shares more closely.
+#: Slots of a whole mix of at least as many words. More slots follow shares more closely.
 SLOTS = 1 << 18
 GOLDEN = 0.6180339887498949
 
@@ -53,16 +53,27 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
             .select("source", "source_id", "source_size", "target"))
 
 
-def _slots(targets: DataFrame, length: Column) -> DataFrame:
-    """source_id, slot and place of every slot of the mix."""
-    needed = F.ceil(F.col("words") / length)
-    first = F.coalesce(F.sum("needed").over(Window.orderBy("source_id").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0))
-    points = (targets.withColumn("needed", needed).withColumn("first", first).where("needed > 0")
-              .select("source_id", F.explode(F.sequence(F.col("first"), F.col("first") + F.col("needed") - 1)).alias("j"))
-              .withColumn("place", F.expr(f"j * {GOLDEN}D - floor(j * {GOLDEN}D)")))
-    turn = Window.partitionBy("source_id").orderBy("place", "j")
-    return points.select("source_id", (F.row_number().over(turn) - 1).cast("long").alias("slot"), "place")
+def _slots(targets: DataFrame) -> DataFrame:
+    """source_id, slot (from 0 within its source), place in the mix, and ``slots`` of its source.
+
+    The windows span the slots of the mix, SLOTS at most, and the sources. A
+    source too small for any point has one slot at the end.
+    """
+    share = F.col("words") / F.sum("words").over(Window.partitionBy())
+    ahead = F.sum("share").over(Window.orderBy("source_id").rowsBetween(Window.unboundedPreceding, -1))
+    total = F.least(F.sum("words"), F.lit(SLOTS)).alias("total")
+    shares = targets.where("words > 0").withColumn("share", share).select(
+        F.coalesce(ahead, F.lit(0.0)).alias("point"), "source_id", F.lit(None).cast("long").alias("place"))
+    points = (targets.agg(total).where("total > 0").select(F.explode(F.sequence(F.lit(0).cast("long"), F.col("total") - 1)).alias("place"))
+              .select(F.expr(f"place * {GOLDEN}D - floor(place * {GOLDEN}D)").alias("point"), F.lit(None).cast("int").alias("source_id"), "place"))
+    below = Window.orderBy("point", F.col("place").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    owned = (shares.union(points).withColumn("owner", F.last("source_id", ignorenulls=True).over(below))
+             .where("place is not null").select(F.col("owner").alias("source_id"), "place"))
+    all_owned = (targets.where("words > 0").select("source_id").join(owned, "source_id", "left")
+                 .withColumn("place", F.coalesce("place", F.lit(SLOTS) + F.col("source_id"))))
+    return all_owned.select(
+        "source_id", (F.row_number().over(Window.partitionBy("source_id").orderBy("place")) - 1).cast("long").alias("slot"), "place",
+        F.count(F.lit(1)).over(Window.partitionBy("source_id")).alias("slots"))
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_REPEATS) -> tuple[DataFrame, DataFrame]:
@@ -76,17 +87,20 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_RE
     """
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mixing")
     targets = stored(source_targets(sizes, weights, most).withColumn("words", F.round("target").cast("long")), "mixing")
-    length = max(1, -(-(targets.agg(F.sum("words")).first()[0] or 0) // SLOTS))
+    slots = stored(_slots(targets), "mixing")
+    targets = targets.join(slots.groupBy("source_id").agg(F.max("slots").alias("slots")), "source_id", "left")
     sized = sizes.join(F.broadcast(targets), sizes.source.eqNullSafe(targets.source)).drop(targets.source)
     line = before(sized.where("size > 0"), "source_id", "doc_id", "size", "start")
     passes = (line.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
               .withColumn("start", F.col("start") + F.col("pass") * F.col("source_size"))
               .withColumn("end", F.least(F.col("start") + F.col("size"), F.col("words"))).where("start < end"))
-    span = F.sequence(F.floor(F.col("start") / length), F.floor((F.col("end") - 1) / length))
-    pieces = (passes.withColumn("slot", F.explode(span))
-              .join(_slots(targets, F.lit(length)), ["source_id", "slot"])
-              .withColumn("from", F.greatest("start", F.col("slot") * length))
-              .withColumn("to", F.least("end", (F.col("slot") + 1) * length))
+    # Block k of n begins at word k * words div n; decimals keep the products from overflowing.
+    slot_of = "(cast({} as decimal(20,0)) * slots - 1) div words"
+    begin = "(cast({} as decimal(20,0)) * words) div slots"
+    pieces = (passes.withColumn("slot", F.explode(F.sequence(F.expr(slot_of.format("start + 1")), F.expr(slot_of.format("end")))))
+              .join(slots.drop("slots"), ["source_id", "slot"])
+              .withColumn("from", F.greatest("start", F.expr(begin.format("slot"))))
+              .withColumn("to", F.least("end", F.expr(begin.format("slot + 1"))))
               .select("place", "doc_id", "pass", (F.col("from") - F.col("start")).alias("first_word"),
                       (F.col("to") - F.col("from")).alias("words")))
     return sized.select("doc_id", "source", "size", "source_size", "target"), pieces
@@ -101,8 +115,10 @@ def mixed_sizes(docs: DataFrame) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The documents of the mix: each row once for every pass that takes its first word."""
-    copies = (mix(docs)[1].where("first_word = 0").groupBy("doc_id")
-              .agg(F.count(F.lit(1)).cast("int").alias("_copies")))
-    return (docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-            .select(docs.columns))
+    """The documents of the mix in its order: each row once for every pass that takes its first word.
+
+    ``docs`` may have columns of any name; a doc_id should be unique.
+    """
+    taken = mix(docs)[1].where("first_word = 0").select(F.col("doc_id").alias("_taken"), F.struct("place", "doc_id", "pass").alias("_place"))
+    rows = docs.select(F.struct("*").alias("_row")).join(taken, F.col("_row.doc_id") == F.col("_taken"))
+    return rows.repartitionByRange("_place").sortWithinPartitions("_place").select("_row.*")

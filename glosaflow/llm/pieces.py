@@ -1,11 +1,13 @@
 """Encode and decode text with the pieces of a SentencePiece model, by a batched Viterbi search.
 
 A text is cut before every run of spaces, since no piece has a space after
-another character. The best segmentation of such a word has the highest sum of
-piece scores. Words of equal length advance together: for each end position the
-hashes of all substrings that end there, taken from prefix hashes, are looked
-up among the sorted hashes of the pieces, and the best predecessor is stored.
-Each task remembers the words it has met, so it searches a frequent word once.
+another character, and wherever no piece holds the two neighbours side by side,
+so text without spaces falls into short words too. The best segmentation of such
+a word has the highest sum of piece scores. Words of equal length advance
+together: for each end position the hashes of all substrings that end there,
+taken from prefix hashes, are looked up among the sorted hashes of the pieces, and
+the best predecessor is stored. Each task remembers the words it has met, so it
+searches a frequent word once.
 
 **Merge models.** The scores of a model made for merging only say which merge
 goes first. There the search weighs steps instead: a piece may follow another
@@ -19,6 +21,7 @@ gives every text back exactly.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -101,11 +104,13 @@ class Pieces:
     """Sorted hashes of the pieces with scores and ids, the longest piece, ids of the 256 bytes, and each id's bytes.
 
     ``present`` tells by the upper bits of a hash whether a piece may have it, which spares most searches.
+    ``beside`` tells by a hash of two characters whether some piece holds them side by side.
     A merge model also has the number of each piece in the order of merging, and its ``merges``.
     """
 
     keys: np.ndarray
     present: np.ndarray
+    beside: np.ndarray
     scores: np.ndarray
     ids: np.ndarray
     longest: int
@@ -115,6 +120,12 @@ class Pieces:
     merges: Merges | None
 
 
+def _border(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A place below 2**20 for each two neighbours, given as code points; a space counts as a mark."""
+    left, right = (np.where(c == 32, ord(SPACE), np.where(c == ord(SPACE), LITERAL_MARK, c)).astype(np.uint64) for c in (left, right))
+    return (left * np.uint64(0x9E3779B97F4A7C15) + right * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(44)
+
+
 def _powers(n: int) -> np.ndarray:
     return np.cumprod(np.concatenate([[np.uint64(1)], np.full(n, BASE)]), dtype=np.uint64)
 
@@ -180,64 +191,127 @@ def load_pieces(model_file: str) -> Pieces:
     order = np.argsort(keys)
     present = np.zeros(1 << 20, bool)
     present[keys >> PRESENT_SHIFT] = True
-    return Pieces(keys[order], present, np.array([s for _, s, _ in plain])[order],
+    inside = [pair for p, _, _ in plain for pair in zip(p, p[1:])]
+    beside = np.zeros(1 << 20, bool)
+    if inside:
+        left, right = (np.array([ord(c.replace(SPACE, " ")) for c in side], np.uint32) for side in zip(*inside))
+        beside[_border(left, right)] = True
+    return Pieces(keys[order], present, beside, np.array([s for _, s, _ in plain])[order],
                   np.array([i for *_, i in plain], np.int32)[order], max(len(p) for p, _, _ in plain), byte_ids, spelled,
                   order, merges)
 
 
-def best_pieces(words: list[str], pieces: Pieces) -> list[list[int]]:
-    """Ids of the best segmentation of equally long words; spaces count as marks, ties go to the longer last piece."""
-    length = len(words[0])
-    points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length).astype(np.uint64)
+def _best(words: list[str], pieces: Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the best segmentations of equally long words, one after the other, and how many each word has."""
+    length, everyone = len(words[0]), np.arange(len(words))
+    spelled = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(-1, length)
+    points = spelled.astype(np.uint64)
     points[points == ord(SPACE)] = LITERAL_MARK
     points[points == 32] = ord(SPACE)
     hashes, powers = _prefixes(points), _powers(pieces.longest)
-    best = np.zeros((len(words), length + 1))
-    origin = np.zeros((len(words), length + 1), np.int32)
-    chosen = np.zeros((len(words), length + 1), np.int32)
-    latest = np.full((len(words), length + 1), -1)
-    everyone, uncovered = np.arange(len(words)), pieces.scores.min() - PENALTY
+    best = np.zeros((length + 1, len(words)))
+    origin = np.zeros((length + 1, len(words)), np.int32)
+    chosen = np.full((length + 1, len(words)), -1, np.int32)
+    latest = np.full((length + 1, len(words)), -1)
+    uncovered = pieces.scores.min() - PENALTY
     for end in range(1, length + 1):
         reach = min(end, pieces.longest)
         wanted = hashes[:, end:end + 1] - hashes[:, end - reach:end] * powers[reach:0:-1]
-        word, column = np.nonzero(pieces.present[wanted >> PRESENT_SHIFT])
-        probes = wanted[word, column]
+        places = np.flatnonzero(pieces.present[wanted >> PRESENT_SHIFT])
+        probes = wanted.ravel()[places]
         at = np.minimum(np.searchsorted(pieces.keys, probes), len(pieces.keys) - 1)
-        good = pieces.keys[at] == probes
-        word, column, at = word[good], column[good], at[good]
+        good = np.flatnonzero(pieces.keys[at] == probes)
+        places, at = places[good], at[good]
+        word, start = places // reach, end - reach + places % reach
         if pieces.merges:
-            good = pieces.merges.allow(latest[word, end - reach + column], pieces.numbers[at])
-            word, column, at = word[good], column[good], at[good]
-            latest[word, end] = pieces.numbers[at]
-        scores, ids = np.full(wanted.shape, -np.inf), np.full(wanted.shape, -1, np.int32)
-        scores[word, column], ids[word, column] = pieces.scores[at], pieces.ids[at]
-        scores[ids[:, -1] < 0, -1] = uncovered
-        scores += best[:, end - reach:end]
-        top = scores.argmax(axis=1)
-        best[:, end], origin[:, end] = scores[everyone, top], end - reach + top
-        chosen[:, end] = ids[everyone, top]
-    out = []
-    for word, origins, ids in zip(words, origin.tolist(), chosen.tolist()):
-        end, found = length, []
-        while end:
-            if ids[end] >= 0:
-                found.append(ids[end])
-            else:
-                found.extend(pieces.byte_ids[list(word[end - 1].encode())][::-1].tolist())
-            end = origins[end]
-        out.append(found[::-1])
-    return out
+            good = np.flatnonzero(pieces.merges.allow(latest[start, word], pieces.numbers[at]))
+            word, start, at = word[good], start[good], at[good]
+            latest[end, word] = pieces.numbers[at]
+        # A character without a piece of its own may stand alone at a penalty.
+        best[end], origin[end] = best[end - 1] + uncovered, end - 1
+        best[end, word[start == end - 1]] = -np.inf
+        if len(word):
+            scores = pieces.scores[at] + best[start, word]
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            best[end, word[first]] = np.maximum(best[end, word[first]], np.maximum.reduceat(scores, first))
+            top = np.flatnonzero(scores == best[end, word])[::-1]  # of equals, the longest piece is written last
+            origin[end, word[top]], chosen[end, word[top]] = start[top], pieces.ids[at[top]]
+    used, ends, open_words = np.zeros((len(words), length), bool), np.full(len(words), length), everyone
+    while len(open_words):
+        used[open_words, ends - 1] = True
+        ends = origin[ends, open_words]
+        open_words, ends = open_words[ends > 0], ends[ends > 0]
+    word, last = np.nonzero(used)
+    ids, sizes = chosen[last + 1, word], np.ones(len(word), np.int64)
+    bare = np.flatnonzero(ids < 0)
+    if len(bare):
+        characters = spelled[word[bare], last[bare]]
+        sizes[bare] += (characters > 0x7F).astype(int) + (characters > 0x7FF) + (characters > 0xFFFF)
+        ids = np.repeat(ids, sizes)
+        ids[ids < 0] = pieces.byte_ids[np.frombuffer(characters.tobytes().decode("utf-32-le").encode(), np.uint8)]
+    return ids, np.bincount(word, sizes, len(words)).astype(np.int64)
 
 
-def _learn(words: set[str], known: dict[str, list[int]], pieces: Pieces) -> None:
+def best_pieces(words: list[str], pieces: Pieces) -> list[list[int]]:
+    """Ids of the best segmentation of equally long words; spaces count as marks, ties go to the longer last piece."""
+    ids, counts = _best(words, pieces)
+    return [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])]
+
+
+class Known:
+    """Words that a task has met: their number, and by number the place of their ids in ``ids``."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.ids, self.starts, self.counts = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def add(self, words: list[str], ids: list[np.ndarray], counts: list[np.ndarray]) -> None:
+        """Remember new words whose ids follow each other."""
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
+        counts = np.concatenate(counts)
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
+        self.counts = np.concatenate([self.counts, counts])
+        self.ids = np.concatenate([self.ids, *ids])
+
+    def spelled(self, words: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, one after the other, and how many each word has."""
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64)
+        counts = self.counts[numbers]
+        before = np.cumsum(counts) - counts
+        return self.ids[np.repeat(self.starts[numbers] - before, counts) + np.arange(counts.sum())], counts
+
+
+def _learn(words: list[str], known: Known, pieces: Pieces) -> None:
+    """Search new words, cut wherever no piece could cross."""
+    text, sizes = "".join(words), np.fromiter(map(len, words), np.int64)
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    cut = np.ones(len(points) + 1, bool)
+    cut[1:-1] = ~pieces.beside[_border(points[:-1], points[1:])]
+    starts = np.cumsum(sizes) - sizes
+    cut[starts] = True
+    cuts = np.flatnonzero(cut)
+    parts = list(map(text.__getitem__, map(slice, cuts[:-1].tolist(), cuts[1:].tolist())))
     by_length: dict[int, list[str]] = {}
-    for word in words:
-        by_length.setdefault(len(word), []).append(word)
+    for part in dict.fromkeys(parts):
+        if part not in known.numbers:
+            by_length.setdefault(len(part), []).append(part)
+    done, ids, counts = [], [], []
     for length, same in by_length.items():
         step = max(1, TOGETHER * 16 // max(length, 16))
         for at in range(0, len(same), step):
-            part = same[at:at + step]
-            known.update(zip(part, best_pieces(part, pieces)))
+            found = _best(same[at:at + step], pieces)
+            done += same[at:at + step]
+            ids.append(found[0])
+            counts.append(found[1])
+    if done:
+        known.add(done, ids, counts)
+    several = [n for n, word in enumerate(words) if word not in known.numbers]
+    if several:
+        first = np.searchsorted(cuts, starts[several])
+        last = np.searchsorted(cuts, starts[several] + sizes[several])
+        inner = np.repeat(first - np.cumsum(last - first) + (last - first), last - first) + np.arange((last - first).sum())
+        ids, counts = known.spelled(map(parts.__getitem__, inner.tolist()))
+        known.add([words[n] for n in several], [ids], [np.add.reduceat(counts, np.cumsum(last - first) - (last - first))])
 
 
 def encoded(docs: DataFrame, pieces: Pieces) -> DataFrame:
@@ -247,19 +321,21 @@ def encoded(docs: DataFrame, pieces: Pieces) -> DataFrame:
     empty table gives no rows. Other columns are ignored.
     """
     def encode(it):
-        known: dict[str, list[int]] = {}
+        known = Known()
         for batch in it:
             block = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)) // BLOCK_BYTES
             cuts = sorted({0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows})
             for first, last in zip(cuts, cuts[1:]):
                 part = batch.slice(first, last - first)
                 texts = [WORDS.findall(" " + t) if t else [] for t in part.column(1).to_pylist()]
-                if len(known) > REMEMBERED:
-                    known = {}
-                _learn({w for words in texts for w in words if w not in known}, known, pieces)
-                ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in texts]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))],
+                if len(known.numbers) > REMEMBERED:
+                    known = Known()
+                new = [w for w in dict.fromkeys(chain.from_iterable(texts)) if w not in known.numbers]
+                if new:
+                    _learn(new, known, pieces)
+                ids, counts = known.spelled(chain.from_iterable(texts))
+                ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, texts)])].astype(np.int32)
+                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(ids))],
                                       names=["doc_id", "tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, tokens array<int>")

@@ -290,7 +290,7 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
     def measure(texts: pa.Table, listed: pa.Table) -> pa.Table:
         keys, logs = common.value
         tree = Scores(_grams_of(listed), np.concatenate(_unpacked(listed, "scores", np.float32)))
-        number, out = texts["block"][0].as_py() << 32, []
+        block, number, out = texts["block"][0], 0, []
         for packed in texts["texts"]:
             batch = pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
             for first, last, data, offsets in tb.slices(batch.column(2)):
@@ -307,25 +307,25 @@ def scored(docs: DataFrame, held_out: Column) -> DataFrame:
                 rare = rare[np.argsort(rows[rare], kind="stable")]
                 ends_of_rare = np.concatenate([[0], np.cumsum(tb.sums(rows[rare], count))]).astype(np.int32)
                 out.append(pa.record_batch([
-                    pa.array(number + np.arange(count)), batch.column(0).slice(first, count),
+                    pa.repeat(block, count), pa.array(number + np.arange(count)), batch.column(0).slice(first, count),
                     batch.column(1).slice(first, count), pa.array(tb.sums(rows, count).astype(np.int64)),
                     pa.array(tb.sums(rows[found], count).astype(np.int64)),
                     pa.array(tb.sums(rows[found], count, logs[at[found]]).astype(float)), pa.array(score.astype(float)),
                     pa.ListArray.from_arrays(pa.array(ends_of_rare), pa.array(tokens[rare].view(np.int64)))],
-                    names=["row", "doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"]))
+                    names=["block", "row", "doc_id", "held_out", "n_tokens", "known", "logs", "score", "rare"]))
                 number += count
         return pa.Table.from_batches(out)
 
     measured = stored(read.where(F.col("kind") == TEXT).select("block", "texts").groupBy("block")
                       .cogroup(gram_scores(read).groupBy("block"))
-                      .applyInArrow(measure, "row long, doc_id long, held_out boolean, n_tokens long, known long, "
+                      .applyInArrow(measure, "block long, row long, doc_id long, held_out boolean, n_tokens long, known long, "
                                              "logs double, score double, rare array<long>"), "scoring")
     rare_words = words.where(F.col("n") < max(1.0, FREQUENT * total))
-    looked_up = (measured.select("row", F.explode("rare").alias("key")).join(rare_words, "key", "left")
-                 .groupBy("row").agg(F.count("n").alias("more_known"),
+    looked_up = (measured.select("block", "row", F.explode("rare").alias("key")).join(rare_words, "key", "left")
+                 .groupBy("block", "row").agg(F.count("n").alias("more_known"),
                                      F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("more_logs")))
     norm = float(np.log10(total + 0.1 * (distinct + 1)))
-    return (measured.drop("rare").join(looked_up, "row", "left")
+    return (measured.drop("rare").join(looked_up, ["block", "row"], "left")
             .select("doc_id", "held_out", "n_tokens",
                     (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
                     F.lit(total).cast("long").alias("train_tokens"),
