@@ -30,11 +30,19 @@ def _zero() -> Column:
     return F.lit(0).cast("long")
 
 
-def payer_category_summary(classified: DataFrame) -> DataFrame:
-    """Per (payer text as given, category): distinct invoices, items and amount."""
-    return (classified.groupBy(F.col("nom_terce").alias("payer"), "category")
-            .agg(distinct_invoices().alias("invoices"), F.count(F.lit(1)).alias("items"),
-                 inv.exact_sum("vr_glosa").alias("amount")))
+def payer_category_summary(items: DataFrame) -> DataFrame:
+    """Per (payer text as given, category): distinct invoices, items and amount.
+
+    Items are summed per invoice and payer before they meet their category, so the
+    join carries no items and the distinct invoices are a plain count.
+    """
+    staged = inv.with_item_state(items)
+    shares = staged.groupBy(*KEY, F.col("nom_terce").alias("payer")).agg(
+        F.count(F.lit(1)).alias("_items"), inv.exact_total("vr_glosa").alias("_total"), inv.large_total("vr_glosa").alias("_large"))
+    found = inv.invoice_rollup(staged).select(*KEY, F.explode(inv.categories()).alias("category"))
+    return (inv.join_on_key(shares, found).groupBy("payer", "category")
+            .agg(F.count(F.lit(1)).alias("invoices"), F.sum("_items").alias("items"),
+                 inv.settle(F.sum("_total"), F.sum("_large")).alias("amount")))
 
 
 def payer_mixed_rate(rollup: DataFrame) -> DataFrame:

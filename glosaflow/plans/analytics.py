@@ -28,7 +28,7 @@ SUMMARIES_WITH = f"WITH {_CLEAN}, {sql.classified_cte()}, {sql.summaries_cte()}"
 
 def payer_category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per payer spelling and category: invoices, items and objected amount."""
-    return analytics.payer_category_summary(inv.classify_items(clean_rows(spark, folder)))
+    return analytics.payer_category_summary(clean_rows(spark, folder))
 
 
 PAYER_CATEGORY_SUMMARY_SQL = f"""
