@@ -4,9 +4,9 @@ Four kinds are found by pattern: e-mail addresses, IP addresses, payment cards
 and phone numbers. They are the seeds. Looser patterns give candidates, such as
 phone numbers without a country code. The words around seeds and candidates
 are lexical patterns, and form a graph with what they surround. In each
-round a pattern scores, per kind, the mean belief in its distinct instances,
-and an instance takes the best score among its patterns. A pattern counts only
-with SUPPORT distinct instances. Candidates that reach CONFIDENCE are added.
+round a pattern scores, per kind, the share of its distinct instances that are
+known to be of that kind. A pattern with SUPPORT distinct instances and a score
+of CONFIDENCE makes all its instances known, and rounds go on until none is added.
 
 A context that precedes all sorts of numbers predicts none of them: every number
 is an instance, whatever it is. Scores are sums per pattern, combined before
@@ -16,6 +16,8 @@ Everything is Spark SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,25 +34,91 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 LOOSE = (r"[A-Za-z0-9._%+-]++(?:@|\x20?[\[(]at[\])]\x20?)[A-Za-z0-9-]++(?:(?:\.|\x20?[\[(]dot[\])]\x20?)[A-Za-z0-9-]++)*+"
          r"|(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}"
          r"|[(]?[0-9](?:[\x20().-]{0,2}[0-9])*+")
-ROUNDS, SUPPORT, CONFIDENCE = 3, 5, 0.9
+SUPPORT, CONFIDENCE = 5, 0.6
+SPAN = "struct<start:int,end:int,value:string>"
+#: Items or characters handled together, so that long texts take time in proportion to their length.
+BLOCK = 64
 #: Characters beside an instance that are searched for its context words.
 NEAR = 60
 
 
+def held(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, also where a lambda reads it for every item."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def folded(items: Column, state: Column, step: Callable[[Column, Column], tuple[Column, Column]], kind: str) -> Column:
+    """All results of ``step`` along an array, which takes the state and an item and gives the next state and an array of ``kind``.
+
+    Spark copies what an aggregate has gathered at every item. So a first pass finds only the
+    state before each block of items, and a second one gathers the results block by block.
+    """
+    def blocks(whole: Column) -> Column:
+        firsts = F.when(F.size(whole) > 0, F.sequence(F.lit(1), F.size(whole), F.lit(BLOCK))).otherwise(F.array().cast("array<int>"))
+        return F.transform(firsts, lambda first: F.transform(
+            F.sequence(first, F.least(first + (BLOCK - 1), F.size(whole))), lambda i: F.get(whole, i - 1)))
+
+    def states(parts: Column) -> Column:
+        return F.aggregate(parts, F.array(state), lambda before, part: F.concat(before, F.array(
+            F.aggregate(part, F.element_at(before, -1), lambda at, item: step(at, item)[0]))))
+
+    def results(part: Column, before: Column) -> Column:
+        def add(inner: Column, item: Column) -> Column:
+            after, more = step(inner["state"], item)
+            return F.struct(after.alias("state"), F.concat(inner["results"], more).alias("results"))
+
+        return F.aggregate(part, F.struct(before.alias("state"), F.array().cast(f"array<{kind}>").alias("results")), add,
+                           lambda inner: inner["results"])
+
+    return held(held(items, blocks), lambda parts: held(states(parts), lambda before: F.flatten(
+        F.transform(parts, lambda part, i: results(part, F.get(before, i))))))
+
+
+def blocks_of(text: Column) -> Column:
+    """The text in blocks of BLOCK code points, for ``cut``."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+
+
+def cut(blocks: Column, start: Column, size: Column) -> Column:
+    """``size`` code points from ``start``, found without walking through the text before them."""
+    first = F.floor(start / BLOCK).cast("int")
+    two = F.concat(F.coalesce(F.get(blocks, first), F.lit("")), F.coalesce(F.get(blocks, first + 1), F.lit("")))
+    more = F.array_join(F.slice(blocks, first + 1, F.floor(size / BLOCK).cast("int") + 2), "")
+    return F.substring(F.when(size <= BLOCK, two).otherwise(more), start % BLOCK + 1, size)
+
+
 def located(text: Column, pattern: str) -> Column:
     """start, end and value of every match of ``pattern``, in code points, end exclusive."""
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), F.length)
-    nothing = F.array().cast("array<struct<start:int,end:int,value:string>>")
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + pair["gap"]
+    def step(at: Column, pair: Column) -> tuple[Column, Column]:
+        start = at + pair["gap"]
         end = start + F.length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(F.struct(
-            start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("spans"))
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))
+
+    def pairs(found: Column) -> Column:
+        gaps = F.transform(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), F.length)
+        return F.transform(F.arrays_zip(gaps, found), lambda pair: pair.cast("struct<gap:int,value:string>"))
+
+    return folded(held(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), pairs), F.lit(0), step, SPAN)
 
-    return F.aggregate(F.arrays_zip(gaps.alias("gap"), found.alias("value")),
-                       F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda state: state["spans"])
+
+def apart(loose: Column, seeds: Column) -> Column:
+    """The spans of ``loose``, which don't overlap each other, that overlap none of ``seeds``.
+
+    One pass in order of start: a span waits until the next one shows that no seed begins within it.
+    """
+    def event(seed: bool) -> Callable[[Column], Column]:
+        return lambda s: F.struct(s["start"].alias("start"), F.lit(not seed).alias("loose"), s["end"].alias("end"), s["value"].alias("value"))
+
+    def step(state: Column, e: Column) -> tuple[Column, Column]:
+        span = F.struct(e["start"].alias("start"), e["end"].alias("end"), e["value"].alias("value"))
+        waits = F.when(e["loose"] & (e["start"] >= state["reach"]), F.array(span)).otherwise(F.array().cast(f"array<{SPAN}>"))
+        reach = F.when(e["loose"], state["reach"]).otherwise(F.greatest(state["reach"], e["end"]))
+        return (F.struct(reach.alias("reach"), waits.alias("waiting")),
+                F.filter(state["waiting"], lambda s: s["end"] <= e["start"]))
+
+    last = F.struct(F.lit(2**31 - 1).alias("start"), F.lit(False).alias("loose"), F.lit(2**31 - 1).alias("end"), F.lit("").alias("value"))
+    events = F.sort_array(F.concat(F.transform(seeds, event(True)), F.transform(loose, event(False)), F.array(last)))
+    return folded(events, F.struct(F.lit(0).alias("reach"), F.array().cast(f"array<{SPAN}>").alias("waiting")), step, SPAN)
 
 
 def _digits(value: Column) -> Column:
@@ -85,10 +153,10 @@ def _guess(value: Column) -> Column:
             .when(digits.between(13, 19), "card").when(digits.between(7, 12), "phone").otherwise("other"))
 
 
-def _contexts(text: Column, start: Column, end: Column) -> Column:
+def _contexts(blocks: Column, start: Column, end: Column) -> Column:
     """The lexical patterns around a span: two words before, one before, one behind."""
-    left = F.lower(F.substring(text, F.greatest(start - NEAR, F.lit(0)) + 1, F.least(start, F.lit(NEAR))))
-    right = F.lower(F.substring(text, end + 1, F.lit(NEAR)))
+    left = F.lower(cut(blocks, F.greatest(start - NEAR, F.lit(0)), F.least(start, F.lit(NEAR))))
+    right = F.lower(cut(blocks, end, F.lit(NEAR)))
     words = F.array(F.concat(F.lit("<"), F.regexp_extract(left, r"(\S+\s+\S+)\s*$", 1)),
                     F.concat(F.lit("<"), F.regexp_extract(left, r"(\S+)\s*$", 1)),
                     F.concat(F.lit(">"), F.regexp_extract(right, r"^\s*(\S+)", 1)))
@@ -104,14 +172,15 @@ def _learned(mentions: DataFrame) -> DataFrame:
     support = (edges.groupBy("context").agg(F.count_distinct("value").alias("instances"))
                .where(F.col("instances") >= SUPPORT))
     edges = stored(edges.join(support, "context"), "private")
-    belief = edges.where("seed").select("value", "kind", F.lit(1.0).alias("belief")).distinct()
-    for _ in range(ROUNDS):
-        patterns = (edges.join(belief, ["value", "kind"]).groupBy("context", "kind")
-                    .agg((F.sum("belief") / F.first("instances")).alias("score")))
-        belief = stored(edges.join(patterns, ["context", "kind"]).groupBy("value", "kind")
-                        .agg(F.max(F.when(F.col("seed"), 1.0).otherwise(F.col("score"))).alias("belief")), "private")
-    sure = belief.where(F.col("belief") >= CONFIDENCE).select("value", "kind")
-    return (mentions.where("not seed and kind <> 'other'").join(sure, ["value", "kind"])
+    known = stored(edges.where("seed").select("value", "kind").distinct(), "private")
+    size, before = known.count(), 0
+    while size > before:
+        trusted = (edges.join(known, ["value", "kind"]).groupBy("context", "kind")
+                   .agg((F.count_distinct("value") / F.first("instances")).alias("score"))
+                   .where(F.col("score") >= CONFIDENCE))
+        known = stored(edges.join(trusted, ["context", "kind"]).select("value", "kind").union(known).distinct(), "private")
+        size, before = known.count(), size
+    return (mentions.where("not seed and kind <> 'other'").join(known, ["value", "kind"])
             .select("text_key", "kind", "start", "end"))
 
 
@@ -126,18 +195,20 @@ def found(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     seeds = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key")).withColumn(
         "base", base_spans(F.col("text")))
-    loose = F.filter(F.when(F.col("text").rlike("[0-9@]|[\\[(]at[\\])]"), located(F.col("text"), LOOSE)),
-                     lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"])))
+    loose = F.when(F.col("text").rlike("[0-9@]|[\\[(]at[\\])]"), apart(located(F.col("text"), LOOSE), F.col("base")))
 
-    def mention(span: Column, kind: Column, seed: bool) -> Column:
+    def mention(blocks: Column, span: Column, kind: Column, seed: bool) -> Column:
         return F.struct(kind.alias("kind"), F.lit(seed).alias("seed"), span["start"], span["end"],
-                        F.lower(span["value"]).alias("value"),
-                        _contexts(F.col("text"), span["start"], span["end"]).alias("contexts"))
+                        F.lower(span["value"]).alias("value"), _contexts(blocks, span["start"], span["end"]).alias("contexts"))
+
+    def mentions_in(blocks: Column) -> Column:
+        return F.concat(F.transform("base", lambda s: mention(blocks, s, s["kind"], True)),
+                        F.transform("loose", lambda s: mention(blocks, s, _guess(s["value"]), False)))
 
-    marked = stored(seeds.withColumn("loose", F.coalesce(loose, F.array().cast("array<struct<start:int,end:int,value:string>>")))
-                    .select("doc_id", "text_key", "base", F.concat(
-                        F.transform("base", lambda s: mention(s, s["kind"], True)),
-                        F.transform("loose", lambda s: mention(s, _guess(s["value"]), False))).alias("mentions")), "private")
+    some = F.size("base") + F.size("loose") > 0
+    marked = stored(seeds.withColumn("loose", F.coalesce(loose, F.array().cast(f"array<{SPAN}>")))
+                    .select("doc_id", "text_key", "base", F.when(some, held(blocks_of(F.col("text")), mentions_in)).alias("mentions")),
+                    "private")
     mentions = (marked.where(F.size("mentions") > 0).select("text_key", F.explode("mentions").alias("m"))
                 .select("text_key", "m.*").distinct())
     added = _learned(mentions).groupBy("text_key").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
@@ -145,7 +216,7 @@ def found(docs: DataFrame) -> DataFrame:
 
     def bare(spans: Column) -> Column:
         keyed = F.transform(spans, lambda s: F.struct(F.element_at(order, s["kind"]).alias("o"), s["start"], s["end"], s["kind"]))
-        return F.transform(F.array_sort(keyed), lambda s: F.struct(s["kind"], s["start"], s["end"]))
+        return F.transform(F.sort_array(keyed), lambda s: F.struct(s["kind"], s["start"], s["end"]))
 
     plain = F.transform("base", lambda s: F.struct(s["kind"], s["start"], s["end"]))
     return (marked.join(added, "text_key", "left")
@@ -172,19 +243,20 @@ def redacted(docs: DataFrame) -> DataFrame:
 
     Of overlapping spans the one that starts first counts, and it reaches to the end of the last.
     """
-    spans = (found(docs).where(F.size("spans") > 0).groupBy("text_key").agg(F.first("spans").alias("_spans")))
-    ordered = F.array_sort(F.transform("_spans", lambda s: F.struct(s["start"], s["end"], s["kind"])))
-
-    def step(state: Column, span: Column) -> Column:
-        fresh = span["start"] >= state["at"]
-        piece = F.when(fresh, F.concat(F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"]),
-                                       F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["parts"], F.array(piece)).alias("parts"))
-
-    clean = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), step,
-                        lambda state: F.concat(F.array_join(state["parts"], ""),
-                                               F.substring(F.col("text"), state["at"] + 1, F.length("text"))))
-    joined = docs.withColumn("_key", F.xxhash64(F.coalesce("text", F.lit("")))).join(
-        spans.withColumnRenamed("text_key", "_key"), "_key", "left")
-    return joined.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(clean)).select(docs.columns)
+    spans = found(docs).where(F.size("spans") > 0).groupBy("text_key").agg(F.first("spans").alias("spans"))
+    size = F.length("doc.text")
+    last = F.struct(size.alias("start"), size.alias("end"), F.lit("").alias("kind"))
+    ordered = F.concat(F.sort_array(F.transform("spans", lambda s: F.struct(s["start"], s["end"], s["kind"]))), F.array(last))
+
+    def clean(blocks: Column) -> Column:
+        def step(at: Column, span: Column) -> tuple[Column, Column]:
+            label = F.when(span["kind"] == "", "").otherwise(F.concat(F.lit("<"), span["kind"], F.lit(">")))
+            piece = F.array(cut(blocks, at, span["start"] - at), label)
+            return F.greatest(at, span["end"]), F.when(span["start"] >= at, piece).otherwise(F.array().cast("array<string>"))
+
+        return F.array_join(folded(ordered, F.lit(0), step, "string"), "")
+
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(held(blocks_of(F.col("doc.text")), clean))
+    return (docs.select(F.struct("*").alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
+            .join(spans, "text_key", "left")
+            .select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]))
