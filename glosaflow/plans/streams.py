@@ -96,5 +96,5 @@ def category_changes_by_batch(spark: SparkSession, folder: str, batches: int = 4
     target = run_folder(spark, "category_changes_by_batch")
     for i in range(0, len(names), size):
         chosen = spark.createDataFrame([(n,) for n in names[i:i + size]], "_file string")
-        merge.merge_batch(spark, target, raw.join(chosen, "_file", "left_semi"))
+        merge.merge_batch(spark, target, merge.rows_of_files(raw, chosen))
     return merge.category_changes(spark, target)

@@ -65,6 +65,15 @@ def _batch_totals(items: DataFrame) -> DataFrame:
     return rollup.select(*KEY, *_TOTALS, "amount_total", "amount_large", "first")
 
 
+def rows_of_files(raw: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of ``raw`` whose ``_file`` is listed in ``files``.
+
+    The list of names goes to every task, so the rows are filtered where they
+    are read instead of being shuffled by file name.
+    """
+    return raw.join(F.broadcast(files), "_file", "left_semi")
+
+
 def merge_batch(spark: SparkSession, store: str, raw_batch: DataFrame) -> int:
     """Merge a batch of whole export files into the store; returns the current version.
 
@@ -74,12 +83,12 @@ def merge_batch(spark: SparkSession, store: str, raw_batch: DataFrame) -> int:
     batch_files = raw_batch.select("_file").distinct()
     done = merged_files(spark, store)
     if done is not None:
-        batch_files = batch_files.join(done.select("_file"), "_file", "left_anti")
+        batch_files = batch_files.join(F.broadcast(done.select("_file")), "_file", "left_anti")
     batch_files = batch_files.cache()
     try:
         if not batch_files.limit(1).collect():
             return version
-        fresh = raw_batch.join(batch_files, "_file", "left_semi")
+        fresh = rows_of_files(raw_batch, batch_files)
         totals = _batch_totals(cleaning.clean_text_rows(fresh))
         previous = read_totals(spark, store)
         if previous is not None:

@@ -7,6 +7,7 @@ import os
 from conftest import data_dir, spark_rows
 from glosaflow.plans import filing, streams
 from glosaflow.sources import tables
+from glosaflow.spec import RAW_TEXT_SCHEMA
 from glosaflow.streaming import merge
 
 
@@ -87,3 +88,41 @@ def test_category_changes_match_summaries_between_batches(spark, scratch_dir):
         previous = current
     got = {tuple(r) for r in merge.category_changes(spark, store).collect()}
     assert got == expected
+
+
+def _monthly_table(spark, folder):
+    """A table of four made-up monthly files; the invoice FE 1 gets a filed item in the third."""
+    rows = [(f"export_{month}.xlsx", row, None, "FE", str(row), "7", "Payer", "10", "C2", None, "0",
+             "2024-03-01 00:00:00" if (month, row) == (3, 1) else None)
+            for month in (1, 2, 3, 4) for row in (1, month + 1)]
+    spark.createDataFrame(rows, RAW_TEXT_SCHEMA).write.parquet(
+        tables.table_path(folder, tables.TEXT_ROWS))
+
+
+def _rows_and_plans(spark, monkeypatch, folder, query):
+    """The result of ``query``, and the plan of the rows that each of its merges goes on to clean.
+
+    Spark is kept from choosing a join by the size of its small test table.
+    """
+    plans, clean = [], merge.cleaning.clean_text_rows
+
+    def seen(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return clean(rows)
+
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with monkeypatch.context() as patched:
+            patched.setattr(merge.cleaning, "clean_text_rows", seen)
+            return spark_rows(query(spark, folder)), plans
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_category_changes_pick_a_batch_without_shuffling_its_rows(spark, monkeypatch, scratch_dir):
+    _monthly_table(spark, scratch_dir)
+    rows, plans = _rows_and_plans(spark, monkeypatch, scratch_dir, streams.category_changes_by_batch)
+    assert rows == [(3, "FE", 1, 7, "T3", "T5")]
+    assert len(plans) == 4
+    assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
