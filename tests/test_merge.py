@@ -126,3 +126,11 @@ def test_category_changes_pick_a_batch_without_shuffling_its_rows(spark, monkeyp
     assert rows == [(3, "FE", 1, 7, "T3", "T5")]
     assert len(plans) == 4
     assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
+
+
+def test_summary_merge_picks_a_batch_without_shuffling_its_rows(spark, monkeypatch, scratch_dir):
+    _monthly_table(spark, scratch_dir)
+    rows, plans = _rows_and_plans(spark, monkeypatch, scratch_dir, streams.invoice_summary_merge)
+    assert rows == spark_rows(filing.invoice_summaries(spark, scratch_dir))
+    assert len(plans) == 4
+    assert all("BroadcastHashJoin" in p and "SortMergeJoin" not in p for p in plans)
